@@ -7,3 +7,19 @@ and fuse projections before anything is shuffled.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's code with each Python task.
+
+    Functions run by ``mapInPandas`` and ``applyInPandas`` are pickled by
+    value, so executors need no installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
