@@ -168,13 +168,18 @@ def collect_stats(points: DataFrame, mixture: Mixture, scatter_means: np.ndarray
 
 
 def determinant_is_zero(cov: np.ndarray) -> bool:
-    """True when the determinant in double precision is 0.
+    """True when the determinant is 0 in double precision.
 
-    A scatter matrix of fewer points than dimensions is singular up to
-    rounding: its determinant underflows to 0 or comes out non-positive.
+    A scatter matrix carried by fewer points than dimensions is singular up
+    to rounding: its Cholesky factorisation fails, or its determinant
+    underflows to 0.  Such a matrix cannot give a density, so it takes the
+    ridge, as a determinant computed in double precision would be 0.
     """
-    sign, logabs = np.linalg.slogdet(cov)
-    return bool(sign <= 0 or logabs < math.log(np.finfo(float).tiny))
+    try:
+        chol = np.linalg.cholesky(cov)
+    except np.linalg.LinAlgError:
+        return True
+    return bool(2.0 * np.sum(np.log(np.diag(chol))) < math.log(np.finfo(float).tiny))
 
 
 def weights_and_means(stats: EStats) -> tuple[np.ndarray, np.ndarray]:
