@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 # A decimal number as the review files write it: optional minus, digits, and
 # optionally a point followed by digits.  Nothing else, no spaces.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Veltkamp's splitting constant for doubles, 2^27 + 1.
 _SPLITTER = 134217729.0

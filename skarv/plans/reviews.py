@@ -107,7 +107,7 @@ QUALITY_CHECKS = [
 
 def _not_canonical(col: str):
     c = F.col(col)
-    return c != F.lower(F.regexp_replace(c, "^\\s+|\\s+$", ""))
+    return c != F.lower(F.regexp_replace(c, "^\\s+|\\s+\\z", ""))
 
 
 def review_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
