@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # A decimal number as the review files write it: optional minus, digits, and
 # optionally a point followed by digits.  Nothing else, no spaces.
@@ -22,30 +21,23 @@ def is_decimal(text: Column) -> Column:
 def round_half_even(x: Column, scale: int = 2) -> Column:
     """Round a double to ``scale`` decimals, halves to even, on its exact binary value.
 
-    ``bround`` rounds the shortest decimal text of the double, so 2.675
-    (binary 2.67499999...) would become 2.68.  The two answers differ only
-    when that text is itself a midpoint such as 2.675; there the exact
-    difference between the double and the midpoint is recovered with an
-    error-free product (Dekker's TwoProduct on a Veltkamp split) and decides
-    the direction.  A double that is exactly a midpoint keeps ``bround``'s
-    half-to-even answer.
+    ``p = x * 10^scale`` is rounded by the multiplication, but its exact
+    error ``e`` (so that ``x * 10^scale = p + e``) is recovered with an
+    error-free product: Dekker's TwoProduct on a Veltkamp split of x.  When
+    p is not exactly halfway between integers, p and the exact product round
+    the same way; when it is, the sign of e decides, and only an exact
+    midpoint goes to the even neighbour.  So 2.675 (binary 2.67499999...)
+    gives 2.67 and 0.125 gives 0.12.  Plain double arithmetic only: it stays
+    inside generated code, with no decimal conversion per row.
     """
-    unit = 10 ** scale
-    fine = 10 * unit
-    shortest = F.bround(x, scale)
-    text = x.try_cast(DecimalType(38, 18))
-    scaled = text * F.lit(fine)
-    is_mid = (scaled == F.floor(scaled)) & (F.pmod(scaled, F.lit(10)) == 5)
-    q = scaled.cast("double")
-    p = x * F.lit(float(fine))
+    unit = F.lit(float(10 ** scale))
+    p = x * unit
     c = x * F.lit(_SPLITTER)
     hi = c - (c - x)
-    lo = x - hi
-    err = (hi * F.lit(float(fine)) - p) + lo * F.lit(float(fine))
-    gap = p - q
-    up = (q + F.lit(5.0)) / F.lit(10.0) / F.lit(float(unit))
-    down = (q - F.lit(5.0)) / F.lit(10.0) / F.lit(float(unit))
-    return (F.when(x.isNull(), F.lit(None).cast("double"))
-            .when(is_mid & (gap > -err), up)
-            .when(is_mid & (gap < -err), down)
-            .otherwise(shortest))
+    err = (hi * unit - p) + (x - hi) * unit
+    low = F.floor(p).cast("double")
+    frac = p - low
+    up = (F.when(frac > 0.5, F.lit(True)).when(frac < 0.5, F.lit(False))
+          .when(err > 0, F.lit(True)).when(err < 0, F.lit(False))
+          .otherwise(F.pmod(low, F.lit(2.0)) != 0))
+    return F.when(x.isNotNull(), F.when(up, low + F.lit(1.0)).otherwise(low) / unit)
