@@ -14,8 +14,9 @@ Superstep 0 runs on every vertex; afterwards a vertex is active when a
 message changed its value, otherwise it has voted to halt.  The run ends
 when no message is sent (or after ``max_steps``).  Only active vertices are
 joined with the edges, so late supersteps touch only the frontier.  The
-state is checkpointed to the shared folder every superstep, which cuts the
-lineage and lets a run survive lost executors.
+state and the combined messages are written to the shared folder every
+superstep, which cuts the lineage, lets a run survive lost executors and
+lets the per-step counts read small columnar files.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skarv.graph.model import Graph
+from skarv.session import Materialized
 
 
 def aggregate_messages(senders: DataFrame, edges: DataFrame, send: Callable[[Column], Column],
@@ -60,24 +62,35 @@ def pregel(graph: Graph, initial: Column, send: Callable[[Column], Column],
 
     ``initial`` is evaluated over the vertex table (column ``id``).
     ``aggregators`` are aggregate columns over the state (``id``, ``value``,
-    ``active``) reported after every superstep.
+    ``active``) reported after every superstep.  Counts and aggregates are
+    observed while each state and message table is written, so they cost
+    no extra pass.
     """
     aggs = aggregators or {}
-    edges = graph.edges.select("src", "dst")
-    state = graph.vertices.select("id", initial.alias("value"), F.lit(True).alias("active"))
-    state = state.checkpoint(eager=True)
+    spark = graph.vertices.sparkSession
+    fixed = Materialized(spark, "pregel-graph")
+    states = Materialized(spark, "pregel-state")
+    messages = Materialized(spark, "pregel-messages", keep=1)
+    edges = fixed.write(graph.edges.select("src", "dst"))
+
+    def write_state(df: DataFrame) -> tuple[DataFrame, dict]:
+        seen = Observation()
+        out = states.write(df.observe(seen, F.count_if("active").alias("_changed"),
+                                      F.count(F.lit(1)).alias("_all"),
+                                      *[a.alias(k) for k, a in aggs.items()]))
+        return out, seen.get
+
+    state, info = write_state(graph.vertices.select("id", initial.alias("value"), F.lit(True).alias("active")))
     steps: list[Superstep] = []
     computing = None
     for step in range(max_steps + 1):
         senders = state.where(F.col("active")).select("id", "value")
-        msgs = aggregate_messages(senders, edges, send, merge).checkpoint(eager=True)
-        sent = msgs.agg(F.coalesce(F.sum("messages"), F.lit(0)).alias("sent"),
-                        F.count(F.lit(1)).alias("receivers")).first()
-        info = state.agg(F.count_if("active").alias("_changed"), F.count(F.lit(1)).alias("_all"),
-                         *[a.alias(k) for k, a in aggs.items()]).first()
+        seen = Observation()
+        msgs = messages.write(aggregate_messages(senders, edges, send, merge).observe(
+            seen, F.coalesce(F.sum("messages"), F.lit(0)).alias("sent"), F.count(F.lit(1)).alias("receivers")))
+        sent = seen.get
         steps.append(Superstep(step, int(info["_all"] if computing is None else computing),
-                               int(info["_changed"]), int(sent["sent"]),
-                               {k: info[k] for k in aggs}))
+                               int(info["_changed"]), int(sent["sent"]), {k: info[k] for k in aggs}))
         if sent["sent"] == 0 or step == max_steps:
             break
         received = msgs.select(F.col("dst").alias("id"), "msg")
@@ -85,6 +98,7 @@ def pregel(graph: Graph, initial: Column, send: Callable[[Column], Column],
         new_value = (F.when(F.col("msg").isNotNull(), update(F.col("value"), F.col("msg")))
                      .otherwise(F.col("value")))
         changed = F.col("msg").isNotNull() & ~new_value.eqNullSafe(F.col("value"))
-        state = joined.select("id", new_value.alias("value"), changed.alias("active")).checkpoint(eager=True)
+        state, info = write_state(joined.select("id", new_value.alias("value"), changed.alias("active")))
         computing = int(sent["receivers"])
+    messages.close()
     return PregelRun(state.select("id", "value"), steps)

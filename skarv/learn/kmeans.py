@@ -2,35 +2,57 @@
 
 One pass per iteration: every row is assigned to its nearest centre (squared
 Euclidean distance over signed coordinates, ties to the smaller cluster
-number) and, in the same aggregate, the per-cluster counts, coordinate sums
-and the total cost are summed.  Only k centres come back to the driver.  A
-cluster that loses all its rows keeps its centre.
+number) and, in the same pass, the per-cluster counts, coordinate sums and
+the total cost are summed.  The distance work runs on Arrow batches with
+NumPy; each task returns only k partial sums, so only k centres come back
+to the driver.  A cluster that loses all its rows keeps its centre.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skarv.learn.vectors import element_sums, squared_distance
 from skarv.sources.models import KMEANS_SCHEMA
 
 
-def nearest(features: Column, centers: list[list[float]]) -> Column:
-    """Struct (distance, cluster) of the nearest centre; clusters are numbered from 1."""
-    candidates = [F.struct(squared_distance(features, c).alias("distance"), F.lit(i + 1).alias("cluster"))
-                  for i, c in enumerate(centers)]
-    return F.array_min(F.array(*candidates))
+def _nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centre (first on ties) and its squared distance, per row."""
+    d = np.stack([((x - c) ** 2).sum(axis=1) for c in centers], axis=1)
+    best = np.argmin(d, axis=1)
+    return best, d[np.arange(len(x)), best]
 
 
-def assign(df: DataFrame, centers: list[list[float]], features: str = "features") -> DataFrame:
-    """Add ``cluster`` and ``distance`` for every row."""
-    best = nearest(F.col(features), centers)
-    return (df.withColumn("_best", best)
-            .withColumn("cluster", F.col("_best.cluster"))
-            .withColumn("distance", F.col("_best.distance")).drop("_best"))
+def _matrix(pdf: pd.DataFrame, col: str) -> np.ndarray:
+    return np.stack(pdf[col].to_numpy()).astype(float) if len(pdf) else np.empty((0, 0))
+
+
+def assign(df: DataFrame, centers: list[list[float]], key: str = "point_id",
+           features: str = "features") -> DataFrame:
+    """``key, cluster, distance`` for every row: nearest centre, clusters numbered from 1.
+
+    Distances are computed per Arrow batch with NumPy; the centres travel
+    with the task as a small broadcast.
+    """
+    spark = df.sparkSession
+    shared = spark.sparkContext.broadcast(np.array(centers, dtype=float))
+    key_type = dict(df.dtypes)[key]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        c = shared.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            best, dist = _nearest(_matrix(pdf, features), c)
+            yield pd.DataFrame({key: pdf[key].to_numpy(), "cluster": (best + 1).astype("int32"),
+                                "distance": dist})
+
+    return df.select(key, features).mapInPandas(run, f"{key} {key_type}, cluster int, distance double")
 
 
 @dataclass
@@ -46,13 +68,45 @@ class PassResult:
 
 def assignment_pass(points: DataFrame, centers: list[list[float]], dim: int,
                     features: str = "features") -> PassResult:
-    assigned = assign(points, centers, features)
-    rows = (assigned.groupBy("cluster")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("distance").alias("cost"),
-                 *element_sums(features, dim)).collect())
-    counts = {r["cluster"]: r["n"] for r in rows}
-    sums = {r["cluster"]: [r[f"s{i}"] for i in range(dim)] for r in rows}
-    return PassResult(sum(r["cost"] for r in rows), counts, sums)
+    """Assign every row and sum counts, costs and coordinates per cluster.
+
+    Each Arrow batch emits only its per-cluster partial sums in long form
+    (cluster, i, value), which Spark adds up per entry; no row leaves its
+    task and only k x (d + 2) numbers reach the driver.
+    """
+    spark = points.sparkSession
+    shared = spark.sparkContext.broadcast(np.array(centers, dtype=float))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        c = shared.value
+        k, d = c.shape
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = _matrix(pdf, features)
+            best, dist = _nearest(x, c)
+            counts = np.bincount(best, minlength=k).astype(float)
+            costs = np.bincount(best, weights=dist, minlength=k)
+            sums = np.zeros((k, d))
+            np.add.at(sums, best, x)
+            values = np.concatenate([counts[:, None], costs[:, None], sums], axis=1)
+            yield pd.DataFrame({"cluster": np.repeat(np.arange(1, k + 1, dtype="int32"), d + 2),
+                                "i": np.tile(np.arange(d + 2, dtype="int32"), k),
+                                "value": values.ravel()})
+
+    rows = (points.select(features).mapInPandas(run, "cluster int, i int, value double")
+            .groupBy("cluster", "i").agg(F.sum("value").alias("value")).collect())
+    counts = {c: 0 for c in range(1, len(centers) + 1)}
+    sums = {c: [0.0] * dim for c in counts}
+    cost = 0.0
+    for r in rows:
+        if r["i"] == 0:
+            counts[r["cluster"]] = int(round(r["value"]))
+        elif r["i"] == 1:
+            cost += r["value"]
+        else:
+            sums[r["cluster"]][r["i"] - 2] = r["value"]
+    return PassResult(cost, counts, sums)
 
 
 def update(centers: list[list[float]], result: PassResult) -> list[list[float]]:

@@ -16,6 +16,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skarv.session import Materialized
+
 CHUNK = "_chunk"
 
 
@@ -67,9 +69,10 @@ def group_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     upto = (Window.partitionBy(*keys, CHUNK).orderBy(*_cols(order))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # Chunk numbers come from sampled range boundaries, so they are fixed
-    # once by writing the chunked rows to the shared checkpoint folder; the
-    # totals and the rows then read the same data, also after a lost executor.
-    local = ranged.withColumn("_local", F.sum("_w").over(upto)).checkpoint(eager=True)
+    # once by writing the chunked rows to the shared folder; the totals and
+    # the rows then read the same data, also after a lost executor.
+    local = Materialized(df.sparkSession, "running-sum").write(
+        ranged.withColumn("_local", F.sum("_w").over(upto)))
     totals = local.groupBy(*keys, CHUNK).agg(F.sum("_w").alias("_tot"))
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, CHUNK,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -53,3 +53,41 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), "skarv", f"{purpose}-{uuid.uuid4().hex}")
+
+
+class Materialized:
+    """Intermediate tables written to the shared folder, removed when superseded.
+
+    ``write(df)`` runs the plan once, stores its rows as Parquet under the
+    shared checkpoint folder and returns a DataFrame reading them back: the
+    lineage is cut, a lost executor costs only a re-read, and later passes
+    scan columnar files instead of recomputing the plan.  Each owner keeps
+    at most ``keep`` of its tables and deletes older ones, which it made
+    itself in this run; ``close()`` deletes the rest.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, keep: int = 2):
+        self.spark = spark
+        self.root = scratch_path(spark, purpose)
+        self.keep = keep
+        self.written = 0
+        self.paths: list[str] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{self.written:05d}"
+        self.written += 1
+        df.write.mode("errorifexists").parquet(path)
+        self.paths.append(path)
+        while len(self.paths) > self.keep:
+            _delete(self.spark, self.paths.pop(0))
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        while self.paths:
+            _delete(self.spark, self.paths.pop(0))
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

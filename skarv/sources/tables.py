@@ -7,10 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
 
     Only the columns a plan uses are read: Catalyst prunes the scan's
-    ``ReadSchema`` and pushes filters into it.
+    ``ReadSchema`` and pushes filters into it, also through the repartition
+    below.
+
+    A scan gets one task per file split.  A small table written as a single
+    row group would run all of its per-row parsing in one task, so with
+    ``spread`` a scan with fewer splits than the cluster's default
+    parallelism is dealt round-robin over that many partitions.  A large
+    table already has more splits than that and is read as it is, with no
+    extra shuffle.
     """
-    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    df = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    if not spread:
+        return df
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
