@@ -11,7 +11,8 @@ from skarv.functions.dates import normalize_date_text, normalized_day
 from skarv.functions.temperature import celsius
 from skarv.operators.filters import filter_bbox
 from skarv.sources.records import REVIEW_COLUMNS, typed_fields, with_line_fields
-from skarv.sources.versioned import current_version, init_table, read_current, write_version
+from skarv.sources.versioned import (append_delta, compact, current_version, init_table, read_current,
+                                    read_merged, write_version)
 
 FEED_SCHEMA = StructType([
     StructField("file_path", StringType(), True),
@@ -79,25 +80,38 @@ def _with_order(parsed: DataFrame) -> DataFrame:
                                                    "line_no").alias(ORDER))
 
 
-def merge_newest(current: DataFrame, parsed: DataFrame) -> DataFrame:
-    """One row per review_id: the newest feed line wins over earlier lines and the target.
+def newest_per_review(rows: DataFrame) -> DataFrame:
+    """One row per review_id: the row with the greatest arrival order.
 
-    Target rows carry no arrival order, so any feed line replaces them; the
-    same lines merged twice give the same table.
+    Rows without an arrival order (taken from the starting table) lose to
+    any feed line.  A ``max`` over a struct led by the order is combined
+    map-side, so a review corrected many times is never gathered in one task.
     """
     values = [c for c in REVIEW_COLUMNS if c != "review_id"]
-    both = current.select(*REVIEW_COLUMNS, ORDER).unionByName(_with_order(parsed))
     best = F.max(F.struct(F.col(ORDER), *[F.col(c) for c in values])).alias("_best")
-    return both.groupBy("review_id").agg(best).select(
+    return rows.groupBy("review_id").agg(best).select(
         "review_id", *[F.col(f"_best.{c}").alias(c) for c in values], F.col(f"_best.{ORDER}").alias(ORDER))
 
 
+def merge_newest(current: DataFrame, parsed: DataFrame) -> DataFrame:
+    """One row per review_id: the newest feed line wins over earlier lines and the target.
+
+    The same lines merged twice give the same table.
+    """
+    return newest_per_review(current.select(*REVIEW_COLUMNS, ORDER).unionByName(_with_order(parsed)))
+
+
 def upsert(spark: SparkSession, target: DataFrame, source: str, out_dir: str,
-           max_files_per_trigger: int | None = None) -> DataFrame:
+           max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
     """Merge arriving lines into a review table kept at ``out_dir/table``.
 
-    The table starts as ``target``; each batch is merged and written as a
-    new version, and readers switch to it only when it is complete.
+    The table starts as ``target``.  Each batch writes only the newest line
+    per review_id among its own lines, as a delta named by the batch number;
+    a replayed batch rewrites the same delta, so it changes nothing.  The
+    work per batch is the size of the batch, not of the table.  Readers
+    merge the current version with the newer deltas, newest line winning,
+    and every ``compact_every`` batches the deltas are folded into a new
+    version behind an atomic pointer switch.
     """
     table = f"{out_dir}/table"
     order_type = "struct<from_feed:int,received_at:timestamp,file_path:string,line_no:bigint>"
@@ -105,12 +119,14 @@ def upsert(spark: SparkSession, target: DataFrame, source: str, out_dir: str,
     init_table(spark, start, table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_newest(read_current(spark, table), parsed_lines(batch))
-        write_version(spark, merged, table)
+        append_delta(spark, newest_per_review(_with_order(parsed_lines(batch))), table, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, table, newest_per_review)
 
     stream = read_feed_stream(spark, source, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(write_batch), f"{out_dir}/checkpoint")
-    return read_current(spark, table).select(*REVIEW_COLUMNS)
+    merged, _ = read_merged(spark, table, newest_per_review)
+    return merged.select(*REVIEW_COLUMNS)
 
 
 # Running per-career counts -------------------------------------------------
@@ -169,31 +185,46 @@ def standardize(spark: SparkSession, source: str, out_dir: str,
 
 # First arrival of repeated lines -------------------------------------------
 
+FIRST_SCHEMA = ("text string, _first struct<received_at:timestamp,file_path:string,line_no:bigint,"
+                "review_id:string>, copies bigint")
+
+
+def _first_per_text(rows: DataFrame) -> DataFrame:
+    """Earliest (received_at, file_path, line_no) and total copies per text."""
+    return rows.groupBy("text").agg(F.min("_first").alias("_first"), F.sum("copies").alias("copies"))
+
+
 def first_arrivals(spark: SparkSession, source: str, out_dir: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
     """The first arrival of every distinct valid line text, with its number of copies.
 
     Text is compared after removing one trailing carriage return; first is
-    earliest (received_at, file_path, line_no).  The state is one entry per
-    distinct text, spread over the state store by hash.
+    earliest (received_at, file_path, line_no).  Each batch writes, per text
+    it contains, its own first arrival and count as a delta named by the
+    batch number, so a replay rewrites the same delta and nothing is counted
+    twice.  Readers combine deltas with ``min`` and ``sum``, which needs no
+    streaming state at all; deltas are folded into a new version every
+    ``compact_every`` batches.
     """
-    checked = with_line_fields(read_feed_stream(spark, source, max_files_per_trigger))
-    valid = checked.where(F.col("reason").isNull()).select(
-        F.regexp_replace("line", "\r\\z", "").alias("text"), "received_at", "file_path", "line_no",
-        F.try_element_at("_fields", F.lit(1)).alias("review_id"))
-    firsts = valid.groupBy("text").agg(
-        F.min(F.struct("received_at", "file_path", "line_no", "review_id")).alias("_first"),
-        F.count(F.lit(1)).alias("copies"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(spark, batch, f"{out_dir}/table")
-
-    run_available(firsts.writeStream.outputMode("complete").foreachBatch(write), f"{out_dir}/checkpoint")
-    if current_version(spark, f"{out_dir}/table") is None:
-        return spark.createDataFrame([], "file_path string, line_no long, received_at timestamp, "
-                                         "review_id string, copies long")
-    return read_current(spark, f"{out_dir}/table").select(
-        "_first.file_path", "_first.line_no", "_first.received_at", "_first.review_id", "copies")
+    table = f"{out_dir}/table"
+    init_table(spark, spark.createDataFrame([], FIRST_SCHEMA), table)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        checked = with_line_fields(batch)
+        valid = checked.where(F.col("reason").isNull()).select(
+            F.regexp_replace("line", "\r\\z", "").alias("text"),
+            F.struct("received_at", "file_path", "line_no",
+                     F.try_element_at("_fields", F.lit(1)).alias("review_id")).alias("_first"),
+            F.lit(1).cast("long").alias("copies"))
+        append_delta(spark, _first_per_text(valid), table, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, table, _first_per_text)
+
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(write_batch), f"{out_dir}/checkpoint")
+    merged, _ = read_merged(spark, table, _first_per_text)
+    return merged.select("_first.file_path", "_first.line_no", "_first.received_at", "_first.review_id",
+                         "copies")
 
 
 # Daily counts with a watermark ---------------------------------------------
