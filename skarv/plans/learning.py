@@ -302,6 +302,16 @@ def gmm_update_covariances(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "component int, cov array<array<double>>")
 
 
+def gmm_fitted_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mixture after one standard EM iteration: weights, means and covariances.
+
+    This is the model table the clustering job saves and labels points with.
+    """
+    pts, _, fitted, _ = _fitted(spark, base_dir)
+    pts.unpersist()
+    return fitted.table(spark)
+
+
 def gmm_two_pass_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """EM variant: covariances use responsibilities recomputed with the new weights and means."""
     pts, _, fitted, _ = _fitted(spark, base_dir, two_pass=True)

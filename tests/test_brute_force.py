@@ -196,6 +196,10 @@ def test_mixture_em_matches_numpy(spark):
     cv = learning.gmm_update_covariances(spark, base).orderBy("component").toPandas()
     got_cov = np.array([np.array(c.tolist()) for c in cv["cov"]])
     assert np.allclose(got_cov, cov2, rtol=1e-7, atol=1e-10)
+    model = learning.gmm_fitted_mixture(spark, base).orderBy("component").toPandas()
+    assert np.allclose(model["weight"], w2, rtol=1e-9, atol=1e-12)
+    assert np.allclose(np.array(model["mean"].tolist()), mu2, rtol=1e-8, atol=1e-10)
+    assert np.allclose(np.array([np.array(c.tolist()) for c in model["cov"]]), cov2, rtol=1e-7, atol=1e-10)
     ll_row = learning.gmm_log_likelihood(spark, base).first()
     _, ll_after, _, _, _ = numpy_em(x, w2, mu2, cov2)
     assert ll_row.n == len(x)
