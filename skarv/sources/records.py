@@ -104,9 +104,17 @@ def read_records(spark: SparkSession, paths: str | list[str],
                  schema: StructType = REVIEW_SCHEMA) -> DataFrame:
     """Read pipe-delimited text with a fixed positional schema, ``?`` as null.
 
-    Several paths are read as one table (a union of all their lines).
+    Several paths are read as one table (a union of all their lines).  One
+    trailing carriage return is removed; fields are taken by position and
+    cast to the schema's types (a number that does not parse is null); an
+    empty field stays an empty text, as written.
     """
-    return (spark.read.schema(schema)
-            .option("sep", "|").option("nullValue", MISSING).option("quote", "")
-            .option("header", "false").option("mode", "PERMISSIVE")
-            .csv(paths))
+    body = F.regexp_replace(F.col("value"), "\r\\z", "")
+    fields = F.split(body, "\\|", -1)
+    columns = []
+    for i, field in enumerate(schema.fields):
+        raw = _field(fields, i)
+        value = raw if isinstance(field.dataType, StringType) else raw.try_cast(field.dataType)
+        columns.append(F.when(raw == F.lit(MISSING), F.lit(None).cast(field.dataType))
+                       .otherwise(value).alias(field.name))
+    return spark.read.text(paths).select(*columns)
