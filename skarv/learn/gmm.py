@@ -93,7 +93,7 @@ def _broadcast(spark: SparkSession, mixture: Mixture):
 
 def partial_stats(points: DataFrame, mixture: Mixture, scatter_means: np.ndarray | None = None,
                   features: str = "features") -> DataFrame:
-    """Per batch: row count, log-likelihood, responsibility sums and weighted sums.
+    """Per task: row count, log-likelihood, responsibility sums and weighted sums.
 
     With ``scatter_means`` it also emits the responsibility-weighted scatter
     of the rows around those means.  Rows are long form (kind, component, i,
@@ -104,32 +104,40 @@ def partial_stats(points: DataFrame, mixture: Mixture, scatter_means: np.ndarray
     centres = None if scatter_means is None else spark.sparkContext.broadcast(scatter_means)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Sums are accumulated over every batch of the task and emitted once,
+        # so the partial statistics are k * d * d numbers per task, not per batch.
         weights, means, inv_l, logdet = params.value
         k, d = means.shape
+        rows, ll = 0, 0.0
+        r_sum, rx = np.zeros(k), np.zeros((k, d))
+        ss = np.zeros((k, d, d)) if centres is not None else None
         for pdf in batches:
             if pdf.empty:
                 continue
             x = _features(pdf, features)
             resp, lse = _log_posterior(log_densities(x, means, inv_l, logdet), weights)
-            kinds, comps, idx, vals = ["n", "ll"], [0, 0], [0, 0], [float(len(x)), float(lse.sum())]
-            r_sum = resp.sum(axis=0)
-            rx = resp.T @ x
-            for c in range(k):
-                kinds.append("r"); comps.append(c); idx.append(0); vals.append(float(r_sum[c]))
-            parts = [pd.DataFrame({"kind": kinds, "component": comps, "i": idx, "value": vals})]
-            parts.append(pd.DataFrame({"kind": "rx", "component": np.repeat(np.arange(k), d),
-                                       "i": np.tile(np.arange(d), k), "value": rx.ravel()}))
-            if centres is not None:
+            rows += len(x)
+            ll += float(lse.sum())
+            r_sum += resp.sum(axis=0)
+            rx += resp.T @ x
+            if ss is not None:
                 mu = centres.value
                 for c in range(k):
                     diff = x - mu[c]
-                    ss = diff.T @ (diff * resp[:, [c]])
-                    parts.append(pd.DataFrame({"kind": "ss", "component": c,
-                                               "i": np.arange(d * d), "value": ss.ravel()}))
-            out = pd.concat(parts, ignore_index=True)
-            out["component"] = out["component"].astype("int32")
-            out["i"] = out["i"].astype("int32")
-            yield out
+                    ss[c] += diff.T @ (diff * resp[:, [c]])
+        if rows == 0:
+            return
+        parts = [pd.DataFrame({"kind": ["n", "ll"] + ["r"] * k, "component": [0, 0] + list(range(k)),
+                               "i": [0] * (k + 2), "value": [float(rows), ll] + [float(v) for v in r_sum]}),
+                 pd.DataFrame({"kind": "rx", "component": np.repeat(np.arange(k), d),
+                               "i": np.tile(np.arange(d), k), "value": rx.ravel()})]
+        if ss is not None:
+            parts.append(pd.DataFrame({"kind": "ss", "component": np.repeat(np.arange(k), d * d),
+                                       "i": np.tile(np.arange(d * d), k), "value": ss.ravel()}))
+        out = pd.concat(parts, ignore_index=True)
+        out["component"] = out["component"].astype("int32")
+        out["i"] = out["i"].astype("int32")
+        yield out
 
     stats = points.select(features).mapInPandas(run, STATS_SCHEMA)
     return stats.groupBy("kind", "component", "i").agg(F.sum("value").alias("value"))

@@ -70,7 +70,7 @@ def assignment_pass(points: DataFrame, centers: list[list[float]], dim: int,
                     features: str = "features") -> PassResult:
     """Assign every row and sum counts, costs and coordinates per cluster.
 
-    Each Arrow batch emits only its per-cluster partial sums in long form
+    Each task emits only its per-cluster partial sums in long form
     (cluster, i, value), which Spark adds up per entry; no row leaves its
     task and only k x (d + 2) numbers reach the driver.
     """
@@ -78,18 +78,21 @@ def assignment_pass(points: DataFrame, centers: list[list[float]], dim: int,
     shared = spark.sparkContext.broadcast(np.array(centers, dtype=float))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Accumulated over every batch of the task and emitted once per task.
         c = shared.value
         k, d = c.shape
+        values = np.zeros((k, d + 2))
+        seen = False
         for pdf in batches:
             if pdf.empty:
                 continue
+            seen = True
             x = _matrix(pdf, features)
             best, dist = _nearest(x, c)
-            counts = np.bincount(best, minlength=k).astype(float)
-            costs = np.bincount(best, weights=dist, minlength=k)
-            sums = np.zeros((k, d))
-            np.add.at(sums, best, x)
-            values = np.concatenate([counts[:, None], costs[:, None], sums], axis=1)
+            values[:, 0] += np.bincount(best, minlength=k)
+            values[:, 1] += np.bincount(best, weights=dist, minlength=k)
+            np.add.at(values[:, 2:], best, x)
+        if seen:
             yield pd.DataFrame({"cluster": np.repeat(np.arange(1, k + 1, dtype="int32"), d + 2),
                                 "i": np.tile(np.arange(d + 2, dtype="int32"), k),
                                 "value": values.ravel()})
