@@ -179,6 +179,7 @@ def init_centers(points: DataFrame, k: int = 6, seed: int = 42,
     distinct = points.dropDuplicates([key])
     chosen = (distinct.select(key, features, F.xxhash64(F.col(key), F.lit(seed)).alias("_h"))
               .orderBy("_h", key).limit(k))
+    # Numbering runs over the k chosen rows only.
     order = Window.orderBy("_h", key)
     return chosen.select(F.row_number().over(order).cast("int").alias("cluster"),
                          F.col(features).alias("center"))

@@ -142,6 +142,7 @@ def pagerank_top_vertices(spark: SparkSession, base_dir: str, top: int = TOP) ->
     """The vertices of highest rank, ties by id, as a distributed top-k."""
     ranks = pagerank(spark, base_dir)
     best = ranks.orderBy(F.col("rank").desc(), F.col("vertex_id").asc()).limit(top)
+    # Numbering runs over the ``top`` rows kept by the distributed top-k only.
     order = Window.orderBy(F.col("rank").desc(), F.col("vertex_id").asc())
     return best.select(F.row_number().over(order).cast("int").alias("position"), "vertex_id", "rank")
 

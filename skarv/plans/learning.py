@@ -65,6 +65,7 @@ def nb_model(spark: SparkSession, base_dir: str) -> naive_bayes.GaussianNB:
 def class_priors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training points per class and their share."""
     counts = training_rows(spark, base_dir).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    # The window spans the aggregated rows only: one per label, at most two.
     return counts.select("label", "n", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
 
 
