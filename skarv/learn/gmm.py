@@ -219,8 +219,8 @@ def em_step(points: DataFrame, mixture: Mixture, two_pass: bool = False,
     Standard EM needs two passes over the rows: the first gives weights and
     means, the second the scatter around the new means with the same
     responsibilities.  ``two_pass`` recomputes responsibilities in the second
-    pass from the new weights and means with the old covariances, as the
-    original preparation job did.
+    pass from the new weights and means with the old covariances, a variant
+    that is also offered as its own job.
     """
     first = collect_stats(points, mixture, None, features)
     weights, means = weights_and_means(first)
