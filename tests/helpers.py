@@ -1,4 +1,4 @@
-"""Small hand-made input tables for job tests."""
+"""Small hand-made input tables for job tests; every row built here is made up for the tests."""
 
 from __future__ import annotations
 
