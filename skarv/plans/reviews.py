@@ -91,6 +91,13 @@ def review_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     return standardize(reviews(spark, base_dir))
 
 
+def review_standardize_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Standardised records written as pipe-delimited text, replacing the folder."""
+    standardized = review_standardize(spark, base_dir)
+    write_records(standardized, out_dir)
+    return standardized
+
+
 # Validation ----------------------------------------------------------------
 
 def review_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,6 +248,13 @@ def career_systematic_sample(spark: SparkSession, base_dir: str) -> DataFrame:
                          *[c for c in REVIEW_COLUMNS if c != "career"])
 
 
+def career_systematic_sample_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """The 1% sample written as pipe-delimited text, replacing the folder."""
+    sample = career_systematic_sample(spark, base_dir)
+    write_records(sample, out_dir)
+    return sample
+
+
 def rating_sample(df: DataFrame) -> DataFrame:
     """The per-career 1% systematic sample of present ratings."""
     rated = df.where(F.col("rating").isNotNull()).select("career", "review_id", "rating")
