@@ -14,6 +14,7 @@ from skarv.graph import algorithms
 from skarv.graph.model import Graph, dangling_edges, load_graph, write_graph
 from skarv.graph.pregel import pregel
 from skarv.sources.records import write_records
+from skarv.session import Materialized
 from skarv.sources.tables import read_table
 
 SOURCE = "0"
@@ -65,21 +66,25 @@ def degree_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def graph_size(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row profile: raw and loaded counts, self-loops, isolated and sink vertices, bad rows.
 
-    Each figure is a scalar subquery of one plan; no pairing of tables.
+    The loaded edges and the degree table are written once to the shared
+    folder; every figure is then a scalar subquery over those small tables
+    or over a single scan of the raw lists, with no pairing of tables.
     """
     v_rows, e_rows = raw(spark, base_dir)
     g = load_graph(v_rows, e_rows)
-    deg = g.degrees()
+    store = Materialized(spark, "graph-size", keep=3)
+    edges = store.write(g.edges)
+    deg = store.write(Graph(g.vertices, edges).degrees())
     listed = g.vertices.select(F.col("id").alias("src"))
     bad = (e_rows.join(listed, "src", "left_anti")
            .unionByName(e_rows.join(listed, "src", "left_semi")
                         .join(listed.withColumnRenamed("src", "dst"), "dst", "left_anti")))
     figures = {
         "vertex_rows": v_rows.select(F.count(F.lit(1))),
-        "vertices": g.vertices.select(F.count(F.lit(1))),
+        "vertices": deg.select(F.count(F.lit(1))),
         "edge_rows": e_rows.select(F.count(F.lit(1))),
-        "edges": g.edges.select(F.count(F.lit(1))),
-        "self_loops": g.edges.select(F.count_if(F.col("src") == F.col("dst"))),
+        "edges": edges.select(F.count(F.lit(1))),
+        "self_loops": edges.select(F.count_if(F.col("src") == F.col("dst"))),
         "isolated": deg.select(F.count_if((F.col("out_degree") == 0) & (F.col("in_degree") == 0))),
         "sinks": deg.select(F.count_if(F.col("out_degree") == 0)),
         "bad_edge_rows": bad.select(F.count(F.lit(1))),
