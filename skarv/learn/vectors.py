@@ -20,10 +20,6 @@ def valid_labeled(df: DataFrame, dim: int, features: str = "features") -> DataFr
     return df.where(F.col("label").isin(0, 1) & valid_vector(features, dim))
 
 
-def literal_vector(values: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
 def dot(features: Column, weights: Sequence[float], intercept: float = 0.0) -> Column:
     """``intercept + sum_i weights[i] * features[i]`` with the weights as literals."""
     terms = [features[i] * F.lit(float(w)) for i, w in enumerate(weights)]
@@ -31,15 +27,3 @@ def dot(features: Column, weights: Sequence[float], intercept: float = 0.0) -> C
     for t in terms:
         total = total + t
     return total
-
-
-def squared_distance(features: Column, center: Sequence[float]) -> Column:
-    """Squared Euclidean distance from the vector column to a literal centre."""
-    diffs = F.zip_with(features, literal_vector(center), lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
-
-
-def element_sums(features: str, dim: int, weight: Column | None = None) -> list[Column]:
-    """Aggregates summing each coordinate (optionally weighted), named ``s0..``."""
-    c = F.col(features)
-    return [F.sum(c[i] if weight is None else c[i] * weight).alias(f"s{i}") for i in range(dim)]
