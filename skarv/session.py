@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import uuid
 
@@ -67,15 +68,20 @@ class Materialized:
     lineage is cut, a lost executor costs only a re-read, and later passes
     scan columnar files instead of recomputing the plan.  Each owner keeps
     at most ``keep`` of its tables and deletes older ones, which it made
-    itself in this run; ``close()`` deletes the rest.
+    itself in this run; ``close()`` deletes the rest.  Tables that a lazily
+    returned result still reads are deleted by ``release_scratch()``, which
+    also runs when the application ends.
     """
 
+    open: list[Materialized] = []
+
     def __init__(self, spark: SparkSession, purpose: str, keep: int = 2):
         self.spark = spark
         self.root = scratch_path(spark, purpose)
         self.keep = keep
         self.written = 0
         self.paths: list[str] = []
+        Materialized.open.append(self)
 
     def write(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{self.written:05d}"
@@ -91,6 +97,18 @@ class Materialized:
             _delete(self.spark, self.paths.pop(0))
 
 
+def release_scratch() -> None:
+    """Delete the intermediate tables that this process has made so far.
+
+    Call it once the results of earlier jobs have been written or collected.
+    """
+    while Materialized.open:
+        Materialized.open.pop().close()
+
+
+atexit.register(release_scratch)
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
