@@ -23,6 +23,7 @@ from skarv.llm.text_arrays import mix64
 
 BLOCK = 1 << 16
 CELLS_LOG2 = 28
+MERGE_TASKS = 32
 
 
 def _cells(keys: np.ndarray, cells_log2: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +47,12 @@ class Sketch:
         return found
 
 
+def members(column: pa.Array) -> np.ndarray:
+    """Keys that shall all pass as repeated: each of a column's values twice."""
+    keys = np.asarray(column).view(np.uint64)
+    return np.r_[keys, keys]
+
+
 def repeated_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
                   cells_log2: int = CELLS_LOG2) -> Sketch:
     """Count the ``uint64`` keys that ``keys_of`` finds in each batch of ``rows``."""
@@ -91,8 +98,8 @@ def repeated_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[
                     "cells": pa.array([np.packbits(counts == 2, bitorder="little").tobytes()], pa.binary())})
 
     schema = "block int, cells binary"
-    merged = rows.mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema)
+    merged = rows.mapInArrow(count, schema).repartition(MERGE_TASKS, "block").mapInArrow(merge, schema).toArrow()
     bits = np.zeros((1 << cells_log2) // 8, dtype=np.uint8)
-    for block, cells in merged.toLocalIterator():
+    for block, cells in zip(merged.column("block").to_pylist(), merged.column("cells").to_pylist()):
         bits[block * BLOCK // 8: (block + 1) * BLOCK // 8] = np.frombuffer(cells, np.uint8)
     return Sketch(bits, cells_log2)

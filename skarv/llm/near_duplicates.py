@@ -4,14 +4,14 @@ Two texts link when the Jaccard similarity of their sets of word n-grams
 reaches a threshold; linked texts form groups.  The join is exact.
 
 1. **Parts.**  Similar sets have similar sizes, so sizes are cut into bands and
-   a set is compared in its own band and the one below.  If two sets differ in
-   at most ``d`` n-grams and the hash range is cut into ``d + 1`` parts, at
-   least one part holds the same n-grams in both.  Digests of parts that a
-   count-min sketch finds only once are dropped.
+   a set is compared in its own band and the one below.  The hash range is cut
+   into parts.  If two sets differ in at most ``d`` n-grams and more than ``d``
+   parts of one aren't empty, at least one of these holds the same n-grams in
+   both.  Digests of parts that a count-min sketch finds only once are dropped.
 2. **Families.**  Sets that share a part, directly or through others, form a
    family; no pair outside one can link.
-3. **Tiles.**  A family is cut by size band, and a large band by hash, into
-   blocks of bounded size.  Pairs of blocks are searched for components: a
+3. **Tiles.**  A family too large for one block is cut by size band, and a
+   large band by hash, into blocks of bounded size.  Pairs of blocks are searched for components: a
    hashed bitmap of each set bounds the overlap of two sets from above, and
    only pairs that could link have their sorted arrays intersected.  Pairs
    already connected are skipped, so a group of thousands of copies costs one
@@ -30,12 +30,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skarv.graph.components import connected_nodes
-from skarv.llm.count_min import repeated_keys
+from skarv.llm.count_min import members, repeated_keys
 from skarv.llm.text_arrays import RollingHash, mix64, slices, word_hashes, words
 from skarv.session import Materialized
 
@@ -67,51 +66,47 @@ def gram_sets(data: np.ndarray, bounds: np.ndarray, n: int) -> list[np.ndarray]:
 
 
 class Bands:
-    """Size bands, and the number of parts that sets are cut into in each.
-
-    Sets of at most ``limit`` n-grams a band apart at most can reach the
-    threshold of ``percent``; the greatest difference ``d`` follows from the
-    largest size of the lower band.
-    """
+    """Size bands, and how much two linked sets can differ in each."""
 
     def __init__(self, percent: int):
         self.percent = percent
+        # A little wider than the ratio of sizes that can still link.
+        self.step = float(np.log(100 / percent + 1e-6))
 
-    def of(self, size: int | np.ndarray) -> np.ndarray:
-        # One step is a little wider than the ratio of sizes that can still link.
-        return np.floor(np.log(size) / np.log(100 / self.percent + 1e-6)).astype(np.int64)
+    def of(self, size: int) -> int:
+        return int(np.log(size) / self.step)
 
-    def parts(self, band: int) -> int:
-        largest = int(np.exp((band + 1) * np.log(100 / self.percent + 1e-6))) + 1
-        return largest * (100 - self.percent) // self.percent + 1
+    def most_apart(self, band: int) -> int:
+        """The n-grams that two linked sets can differ in, if the smaller one is in this band."""
+        largest = int(np.exp((band + 1) * self.step)) + 1
+        return largest * (100 - self.percent) // self.percent
 
 
 def part_keys(grams: np.ndarray, bands: Bands) -> np.ndarray:
     """Digests of a set's parts, for its own band and as the larger set of the band below."""
     if not len(grams):
         return grams
-    own = int(bands.of(len(grams)))
+    own = bands.of(len(grams))
     keys = []
     sums = np.zeros(len(grams) + 1, dtype=np.uint64)
     np.cumsum(mix64(grams), out=sums[1:])
-    for band in (own, own - 1):
-        parts = bands.parts(band)
-        if band < 0 or parts < 2:
+    for band in range(max(0, own - 1), own + 1):
+        apart = bands.most_apart(band)
+        if not apart:
             continue  # only equal sets can link here
+        parts = (apart + 1) * 11 // 10 + 1  # some will be empty
         edges = (np.arange(1, parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
         cuts = np.r_[0, np.searchsorted(grams, edges), len(grams)]
         name = mix64(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32))
-        digest = mix64((sums[cuts[1:]] - sums[cuts[:-1]]) ^ name)
-        empty = np.flatnonzero(cuts[1:] == cuts[:-1])
-        if len(empty):
-            # An empty part says little, so it is named with each part of a second cut.
+        full = cuts[1:] > cuts[:-1]
+        keys.append(mix64((sums[cuts[1:]] - sums[cuts[:-1]]) ^ name)[full])
+        if full.sum() <= apart:
+            # Too few parts: an empty one counts too, named with each part of a second cut.
             other = mix64(grams + np.uint64(1))
-            place = (other >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            place = ((other >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
             second = np.zeros(parts, dtype=np.uint64)
-            np.add.at(second, place.astype(np.int64), other)
-            second = mix64(second + name)
-            digest = np.r_[np.delete(digest, empty), mix64(name[empty][:, None] * np.uint64(3) ^ second).ravel()]
-        keys.append(digest)
+            np.add.at(second, place, other)
+            keys.append(mix64(name[~full][:, None] * np.uint64(3) ^ mix64(second + name)).ravel())
     return np.concatenate(keys) if keys else grams[:0]
 
 
@@ -188,12 +183,14 @@ def _families(sets: DataFrame, scratch: Materialized) -> DataFrame:
 
 def _block_pairs(sets: DataFrame, families: DataFrame, scratch: Materialized, percent: int) -> DataFrame:
     """Every set once for each pair of blocks that it has to be searched in."""
-    step = float(np.log(100 / percent + 1e-6))
-    members = scratch.write(
+    step = Bands(percent).step
+    totals = scratch.write(families.groupBy("family").agg(F.count("*").alias("total")))
+    band = F.when(F.col("total") > BLOCK_SETS, F.floor(F.log("n_grams") / step)).otherwise(-1)
+    chosen = scratch.write(
         sets.groupBy("node").agg(F.min("place").alias("place"), F.min("n_grams").alias("n_grams"))
-        .join(families, "node")
-        .select("place", "node", "family", F.floor(F.log("n_grams") / step).alias("band")))
-    sizes = members.groupBy("family", "band").count().select(
+        .join(families, "node").join(totals, "family")
+        .select("place", "node", "family", band.alias("band")))
+    sizes = chosen.groupBy("family", "band").count().select(
         "family", "band", "count", F.ceil(F.col("count") / BLOCK_SETS).alias("blocks"))
     blocks = scratch.write(sizes.select("family", "band", "count", "blocks", F.explode(F.sequence(
         F.lit(0), F.col("blocks") - 1)).alias("block")))
@@ -206,10 +203,10 @@ def _block_pairs(sets: DataFrame, families: DataFrame, scratch: Materialized, pe
                          .alias("side"), F.xxhash64("family", F.least(low, high.cast(
                              "struct<band:bigint,block:bigint>")), F.greatest(low, high.cast(
                                  "struct<band:bigint,block:bigint>"))).alias("pair"))
-    placed = members.join(sizes.select("family", "band", "blocks"), ["family", "band"]).withColumn(
+    placed = chosen.join(sizes.select("family", "band", "blocks"), ["family", "band"]).withColumn(
         "block", F.pmod(F.xxhash64("node"), "blocks"))
-    return (placed.join(pairs.drop("blocks"), ["family", "band", "block"])
-            .select("place", "pair", "side"))
+    return scratch.write(placed.join(pairs.drop("blocks"), ["family", "band", "block"])
+                         .select("place", "node", "pair", "side"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
@@ -218,12 +215,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Input columns of these two names are replaced.
     """
-    scratch = Materialized(docs.sparkSession, "near-duplicates", keep=8)
+    scratch = Materialized(docs.sparkSession, "near-duplicates", keep=16)
     bands = Bands(percent)
     docs = docs.drop("n_grams", "group_id")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"),
-                        F.hash(text).alias("text_check"))
+    texts = docs.select(F.xxhash64(id_col, text).alias("place"), F.col(id_col).alias("id"), text.alias("text"),
+                        F.xxhash64(text).alias("text_key"), F.hash(text).alias("text_check"))
 
     def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, data, bounds in slices(batch.column("text")):
@@ -232,29 +229,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeated = docs.sparkSession.sparkContext.broadcast(repeated_keys(texts.select("text"), keys))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = TaskContext.get().partitionId() << 40
         for batch in batches:
             for row, data, bounds in slices(batch.column("text")):
                 sets = gram_sets(data, bounds, n)
                 parts = [k[repeated.value.repeated(k)] for k in (part_keys(s, bands) for s in sets)]
                 nodes = mix64(np.array([mix64(s).sum(dtype=np.uint64) for s in sets], np.uint64))
                 yield pa.RecordBatch.from_pydict({
-                    "place": pa.array(place + np.arange(len(sets))),
-                    **{c: batch.column(c).slice(row, len(sets)) for c in ("id", "text_key", "text_check")},
+                    **{c: batch.column(c).slice(row, len(sets)) for c in ("place", "id", "text_key", "text_check")},
                     "node": pa.array(nodes.view(np.int64)),
                     "n_grams": pa.array([len(s) for s in sets], pa.int64()),
-                    "parts": _lists(parts),
-                    "grams": _lists([s if len(p) else s[:0] for s, p in zip(sets, parts)])})
-                place += len(sets)
+                    "parts": _lists(parts)})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     sets = scratch.write(texts.mapInArrow(describe, (
-        f"place long, id {id_type}, text_key long, text_check int, node long, n_grams long, "
-        "parts array<long>, grams array<long>")))
+        f"place long, id {id_type}, text_key long, text_check int, node long, n_grams long, parts array<long>")))
+    pairs = _block_pairs(sets, _families(sets, scratch), scratch, percent)
+    wanted = docs.sparkSession.sparkContext.broadcast(repeated_keys(
+        pairs.select("place"), lambda batch: [members(batch.column(0))], cells_log2=26))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("place")
+            batch = batch.filter(pa.array(wanted.value.repeated(np.asarray(place).view(np.uint64))))
+            for row, data, bounds in slices(batch.column("text")):
+                sets = gram_sets(data, bounds, n)
+                yield pa.RecordBatch.from_pydict({
+                    "place": batch.column("place").slice(row, len(sets)), "grams": _lists(sets)})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in grouped(batches, "pair"):
             nodes = np.asarray(table.column("node"))
+            new = np.r_[True, nodes[1:] != nodes[:-1]]  # repeated rows have one place
+            table, nodes = table.filter(pa.array(new)), nodes[new]
             grams = table.column("grams").combine_chunks()
             flat, ends = np.asarray(grams.flatten()).view(np.uint64), np.asarray(grams.offsets)
             ends = ends - ends[0]
@@ -264,9 +270,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 a, b = np.array(pairs).T
                 yield pa.RecordBatch.from_pydict({"a": pa.array(nodes[a]), "b": pa.array(nodes[b])})
 
-    pairs = _block_pairs(sets, _families(sets, scratch), scratch, percent)
-    links = (sets.select("place", "node", "grams").join(pairs, "place")
-             .repartition("pair").sortWithinPartitions("pair").mapInArrow(search, "a long, b long"))
+    links = (texts.select("place", "text").mapInArrow(fetch, "place long, grams array<long>").join(pairs, "place")
+             .repartition("pair").sortWithinPartitions("pair", "node").mapInArrow(search, "a long, b long"))
     components = scratch.write(connected_nodes(scratch.write(links)))
 
     named = sets.select("id", "text_key", "text_check", "n_grams", "node").join(components, "node", "left").select(

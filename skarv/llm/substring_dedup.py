@@ -11,11 +11,13 @@ equal anchors, so an anchor occurs at least as often as each of its windows.
 
 1. Every task sketches its anchors; the merged count-min sketch overestimates
    how often each occurs.
-2. Anchors estimated as repeated are grouped to learn which of them stand in
-   different surroundings.
-3. Windows under a repeated anchor are grouped exactly by a 128-bit digest: all
-   windows of the anchor as one piece where its surroundings never differ, one
-   by one otherwise.  Pieces found twice go back to their texts.
+2. The runs of windows under anchors estimated as repeated are grouped exactly
+   by a 128-bit digest.  This tells which runs stand alone and which anchors
+   have different surroundings; sketches take that to the third pass.
+3. A run that certainly doesn't stand alone repeats as a whole.  The windows of
+   the others are grouped exactly one by one, together with those of one copy
+   of each repeated run that shares their anchor.  What is found twice goes back
+   to its texts.
 
 Defined results: a null text counts as an empty one and stays null; texts under
 ``window`` words lose nothing; copies of a row are texts like any other; an
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skarv.llm.count_min import Sketch, repeated_keys
+from skarv.llm.count_min import Sketch, members, repeated_keys
 from skarv.llm.text_arrays import RollingHash, binary_column, slices, sliding_min, word_hashes, words
 from skarv.session import Materialized
 
@@ -85,14 +87,10 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _pieces(blocks: Blocks, repeated: Sketch, mixed: Sketch) -> tuple[np.ndarray, np.ndarray]:
-    """First and last-plus-one window of every piece to be grouped."""
-    keep = repeated.repeated(blocks.anchor)
-    start, end, anchor = blocks.start[keep], blocks.end[keep], blocks.anchor[keep]
-    single = mixed.repeated(anchor)
-    sizes = (end - start)[single]
-    each = np.repeat(start[single] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    return np.r_[start[~single], each], np.r_[end[~single], each + 1]
+def _windows(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges from ``start`` to ``end``."""
+    sizes = end - start
+    return np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def repeated_pieces(texts: DataFrame, window: int, scratch: Materialized) -> DataFrame:
@@ -109,46 +107,61 @@ def repeated_pieces(texts: DataFrame, window: int, scratch: Materialized) -> Dat
 
     repeated = spark.sparkContext.broadcast(repeated_keys(texts.select("text"), anchors))
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, bounds in slices(batch.column("text")):
+            key = np.asarray(batch.column("text_key"))
+            for row, data, bounds in slices(batch.column("text")):
                 blocks = Blocks(data, bounds, window)
                 keep = repeated.value.repeated(blocks.anchor)
-                digest, _ = blocks.digests(blocks.start[keep], blocks.end[keep])
-                yield pa.RecordBatch.from_pydict({"anchor": _signed(blocks.anchor[keep]), "digest": _signed(digest)})
+                one, two = blocks.digests(blocks.start[keep], blocks.end[keep])
+                yield pa.RecordBatch.from_pydict({
+                    "anchor": _signed(blocks.anchor[keep]), "one": _signed(one), "two": _signed(two),
+                    "text_key": pa.array(key[row + blocks.text[keep]])})
 
-    differing = (texts.select("text").mapInArrow(surroundings, "anchor long, digest long")
-                 .groupBy("anchor").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-                 .where("low <> high").select("anchor"))
+    known = scratch.write(texts.select("text_key", "text").mapInArrow(
+        runs, "anchor long, one long, two long, text_key long")
+        .groupBy("anchor", "one", "two").agg(F.count("*").alias("n"), F.min("text_key").alias("text_key")))
 
-    def twice(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        # Counted twice, every one of these keys passes as repeated.
-        keys = np.asarray(batch.column(0)).view(np.uint64)
-        yield np.r_[keys, keys]
+    def sketch(keys: DataFrame):
+        return spark.sparkContext.broadcast(repeated_keys(
+            keys, lambda batch: [members(batch.column(0))], cells_log2=26))
 
-    mixed = spark.sparkContext.broadcast(repeated_keys(differing, twice))
+    mixed = sketch(known.groupBy("anchor").count().where("count > 1").select("anchor"))
+    alone = sketch(known.where("n = 1").select(F.expr("one ^ two")))
+    copy = sketch(known.where("n > 1").select(F.expr("one ^ text_key")))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key, check = np.asarray(batch.column("text_key")), np.asarray(batch.column("text_check"))
             for row, data, bounds in slices(batch.column("text")):
                 blocks = Blocks(data, bounds, window)
-                start, end = _pieces(blocks, repeated.value, mixed.value)
-                if not len(start):
-                    continue
+                keep = np.flatnonzero(repeated.value.repeated(blocks.anchor))
+                start, end = blocks.start[keep], blocks.end[keep]
                 one, two = blocks.digests(start, end)
-                text = np.searchsorted(blocks.first_word, start, side="right") - 1
+                asks = alone.value.repeated(one ^ two)
+                own = key[row + blocks.text[keep]].view(np.uint64)
+                offers = ~asks & mixed.value.repeated(blocks.anchor[keep]) & copy.value.repeated(one ^ own)
+                asked, offered = _windows(start[asks], end[asks]), _windows(start[offers], end[offers])
+                first = np.r_[start[~asks], asked, offered]
+                last = np.r_[end[~asks], asked + 1, offered + 1]
+                kind = np.repeat([0, 1, 2], [(~asks).sum(), len(asked), len(offered)])
+                one, two = blocks.digests(first, last)
+                text = np.searchsorted(blocks.first_word, first, side="right") - 1
                 yield pa.RecordBatch.from_pydict({
-                    "one": _signed(one), "two": _signed(two),
+                    "kind": pa.array(kind, pa.int32()),
+                    "one": pa.array(one.view(np.int64), mask=kind == 0),
+                    "two": pa.array(two.view(np.int64), mask=kind == 0),
                     "text_key": pa.array(key[row + text]), "text_check": pa.array(check[row + text]),
-                    "piece": pa.array((start - blocks.first_word[text]) * 65536 + end - start)})
+                    "piece": pa.array((first - blocks.first_word[text]) * 65536 + last - first)})
 
     found = scratch.write(texts.mapInArrow(
-        pieces, "one long, two long, text_key long, text_check int, piece long"))
+        pieces, "kind int, one long, two long, text_key long, text_check int, piece long"))
+    place = ["text_key", "text_check", "piece"]
     # Written and read again, each side of the join has a shuffle of its own,
     # which adaptive execution can split where one passage is very common.
-    often = scratch.write(found.groupBy("one", "two").count().where("count > 1").select("one", "two"))
-    return found.join(often, ["one", "two"]).select("text_key", "text_check", "piece")
+    often = scratch.write(found.where("kind > 0").groupBy("one", "two").count().where("count > 1").select("one", "two"))
+    return found.where("kind = 0").select(place).unionByName(
+        found.where("kind = 1").join(often, ["one", "two"]).select(place))
 
 
 def _cut(data: np.ndarray, bounds: np.ndarray, pieces: list[np.ndarray], window: int,
