@@ -38,7 +38,7 @@ from skarv.llm.count_min import members, repeated_keys
 from skarv.llm.text_arrays import RollingHash, mix64, slices, word_hashes, words
 from skarv.session import Materialized
 
-BLOCK_SETS = 256
+BLOCK_SETS = 1024
 BITMAP_WORDS = 16
 
 LOWER = np.arange(256, dtype=np.uint8)
