@@ -12,7 +12,7 @@ A vertex program is three column callbacks and a combiner:
 
 Superstep 0 runs on every vertex; afterwards a vertex is active when a
 message changed its value, otherwise it has voted to halt.  The run ends
-when no message is sent (or after ``max_steps``).  Only active vertices are
+when no message is sent.  Only active vertices are
 joined with the edges, so late supersteps touch only the frontier.  The
 state and the combined messages are written to the shared folder every
 superstep, which cuts the lineage, lets a run survive lost executors and
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -57,14 +58,15 @@ class PregelRun:
 
 def pregel(graph: Graph, initial: Column, send: Callable[[Column], Column],
            merge: Callable[[Column], Column], update: Callable[[Column, Column], Column],
-           max_steps: int = 1000, aggregators: dict[str, Column] | None = None) -> PregelRun:
+           max_steps: int | None = None, aggregators: dict[str, Column] | None = None) -> PregelRun:
     """Run a vertex program to quiescence; returns final values and per-step counts.
 
     ``initial`` is evaluated over the vertex table (column ``id``).
     ``aggregators`` are aggregate columns over the state (``id``, ``value``,
     ``active``) reported after every superstep.  Counts and aggregates are
     observed while each state and message table is written, so they cost
-    no extra pass.
+    no extra pass.  A program that still sends messages in superstep
+    ``max_steps`` raises instead of returning unfinished values.
     """
     aggs = aggregators or {}
     spark = graph.vertices.sparkSession
@@ -83,7 +85,7 @@ def pregel(graph: Graph, initial: Column, send: Callable[[Column], Column],
     state, info = write_state(graph.vertices.select("id", initial.alias("value"), F.lit(True).alias("active")))
     steps: list[Superstep] = []
     computing = None
-    for step in range(max_steps + 1):
+    for step in count():
         senders = state.where(F.col("active")).select("id", "value")
         seen = Observation()
         msgs = messages.write(aggregate_messages(senders, edges, send, merge).observe(
@@ -91,8 +93,10 @@ def pregel(graph: Graph, initial: Column, send: Callable[[Column], Column],
         sent = seen.get
         steps.append(Superstep(step, int(info["_all"] if computing is None else computing),
                                int(info["_changed"]), int(sent["sent"]), {k: info[k] for k in aggs}))
-        if sent["sent"] == 0 or step == max_steps:
+        if sent["sent"] == 0:
             break
+        if step == max_steps:
+            raise RuntimeError(f"messages are still being sent after {max_steps} supersteps")
         received = msgs.select(F.col("dst").alias("id"), "msg")
         joined = state.join(received, "id", "left")
         new_value = (F.when(F.col("msg").isNotNull(), update(F.col("value"), F.col("msg")))

@@ -16,7 +16,7 @@ smallest double neither vanish nor give 0/0.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from skarv.sources.models import MIXTURE_SCHEMA
 
 SINGULAR_RIDGE = 1e-4
+FLAT_EIGENVALUE = 1e-11
 STATS_SCHEMA = "kind string, component int, i int, value double"
 
 
@@ -175,19 +176,14 @@ def collect_stats(points: DataFrame, mixture: Mixture, scatter_means: np.ndarray
     return EStats(n, ll, r_sum, rx, scatter)
 
 
-def determinant_is_zero(cov: np.ndarray) -> bool:
-    """True when the determinant is 0 in double precision.
+def is_flat(cov: np.ndarray) -> bool:
+    """True when the points span fewer dimensions, up to rounding: such a matrix gives no density."""
+    return bool(np.linalg.eigvalsh(cov)[0] < FLAT_EIGENVALUE)
 
-    A scatter matrix carried by fewer points than dimensions is singular up
-    to rounding: its Cholesky factorisation fails, or its determinant
-    underflows to 0.  Such a matrix cannot give a density, so it takes the
-    ridge, as a determinant computed in double precision would be 0.
-    """
-    try:
-        chol = np.linalg.cholesky(cov)
-    except np.linalg.LinAlgError:
-        return True
-    return bool(2.0 * np.sum(np.log(np.diag(chol))) < math.log(np.finfo(float).tiny))
+
+def determinant_is_zero(cov: np.ndarray) -> bool:
+    """True when the determinant is exactly 0; its logarithm can't underflow to that."""
+    return bool(np.isneginf(np.linalg.slogdet(cov)[1]))
 
 
 def weights_and_means(stats: EStats) -> tuple[np.ndarray, np.ndarray]:
@@ -198,22 +194,22 @@ def weights_and_means(stats: EStats) -> tuple[np.ndarray, np.ndarray]:
     return weights, means
 
 
-def covariances(stats: EStats) -> np.ndarray:
-    """Weighted scatter over ``sum(r)``, symmetrised; a ridge when the determinant is 0."""
+def covariances(stats: EStats, singular: Callable[[np.ndarray], bool] = is_flat) -> np.ndarray:
+    """Weighted scatter over ``sum(r)``, symmetrised; a ridge where ``singular`` says so."""
     assert stats.scatter is not None
     out = []
     for c in range(len(stats.r_sum)):
         with np.errstate(invalid="ignore", divide="ignore"):
             cov = stats.scatter[c] / stats.r_sum[c]
         cov = (cov + cov.T) / 2.0
-        if np.all(np.isfinite(cov)) and determinant_is_zero(cov):
+        if np.all(np.isfinite(cov)) and singular(cov):
             cov = cov + SINGULAR_RIDGE * np.eye(cov.shape[0])
         out.append(cov)
     return np.array(out)
 
 
-def em_step(points: DataFrame, mixture: Mixture, two_pass: bool = False,
-            features: str = "features") -> tuple[Mixture, EStats]:
+def em_step(points: DataFrame, mixture: Mixture, two_pass: bool = False, features: str = "features",
+            singular: Callable[[np.ndarray], bool] = is_flat) -> tuple[Mixture, EStats]:
     """One EM iteration; returns the new mixture and the E-step statistics.
 
     Standard EM needs two passes over the rows: the first gives weights and
@@ -226,7 +222,7 @@ def em_step(points: DataFrame, mixture: Mixture, two_pass: bool = False,
     weights, means = weights_and_means(first)
     second_model = Mixture(weights, means, mixture.covs) if two_pass else mixture
     second = collect_stats(points, second_model, means, features)
-    return Mixture(weights, means, covariances(second)), first
+    return Mixture(weights, means, covariances(second, singular)), first
 
 
 def log_likelihood(points: DataFrame, mixture: Mixture, features: str = "features") -> tuple[int, float]:

@@ -284,10 +284,10 @@ def gmm_update_weights_means(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "component int, weight double, mean array<double>")
 
 
-def _fitted(spark: SparkSession, base_dir: str, two_pass: bool = False):
+def _fitted(spark: SparkSession, base_dir: str, two_pass: bool = False, singular=gmm.is_flat):
     pts = points(spark, base_dir).select("point_id", "features").persist()
     start = start_mixture(spark, base_dir)
-    fitted, first = gmm.em_step(pts, start, two_pass)
+    fitted, first = gmm.em_step(pts, start, two_pass, singular=singular)
     return pts, start, fitted, first
 
 
@@ -297,7 +297,7 @@ def _cov_rows(covs: np.ndarray) -> list:
 
 def gmm_update_covariances(spark: SparkSession, base_dir: str) -> DataFrame:
     """M-step covariances around the updated means."""
-    pts, _, fitted, _ = _fitted(spark, base_dir)
+    pts, _, fitted, _ = _fitted(spark, base_dir, singular=gmm.determinant_is_zero)
     pts.unpersist()
     return spark.createDataFrame(list(enumerate(_cov_rows(fitted.covs))),
                                  "component int, cov array<array<double>>")
@@ -315,7 +315,7 @@ def gmm_fitted_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gmm_two_pass_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """EM variant: covariances use responsibilities recomputed with the new weights and means."""
-    pts, _, fitted, _ = _fitted(spark, base_dir, two_pass=True)
+    pts, _, fitted, _ = _fitted(spark, base_dir, two_pass=True, singular=gmm.determinant_is_zero)
     pts.unpersist()
     return fitted.table(spark)
 

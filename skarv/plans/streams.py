@@ -49,6 +49,6 @@ def feed_stream_dedup(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def feed_stream_daily_reviews_watermarked(spark: SparkSession, base_dir: str,
                                           out_dir: str | None = None) -> DataFrame:
-    """Reviews per review day with a thirty-day watermark."""
+    """Reviews per review day, without lines received over thirty days after it."""
     return stream.daily_reviews(spark, landed(base_dir),
                                 out_dir or scratch_path(spark, "feed_stream_daily"))

@@ -11,8 +11,7 @@ from skarv.functions.dates import normalize_date_text, normalized_day
 from skarv.functions.temperature import celsius
 from skarv.operators.filters import filter_bbox
 from skarv.sources.records import REVIEW_COLUMNS, typed_fields, with_line_fields
-from skarv.sources.versioned import (append_delta, compact, current_version, init_table, read_current,
-                                    read_merged, write_version)
+from skarv.sources.versioned import append_delta, compact, current_version, init_table, read_current, read_merged, write_version
 
 FEED_SCHEMA = StructType([
     StructField("file_path", StringType(), True),
@@ -20,7 +19,7 @@ FEED_SCHEMA = StructType([
     StructField("received_at", TimestampType(), True),
     StructField("line", StringType(), True),
 ])
-WATERMARK = "30 days"
+LATE_DAYS = 30
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -227,34 +226,32 @@ def first_arrivals(spark: SparkSession, source: str, out_dir: str,
                          "copies")
 
 
-# Daily counts with a watermark ---------------------------------------------
+# Daily counts without late lines --------------------------------------------
 
-def daily_reviews(spark: SparkSession, source: str, out_dir: str, watermark: str = WATERMARK,
+def _sum_per_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("review_day").agg(F.sum("reviews").alias("reviews"))
+
+
+def daily_reviews(spark: SparkSession, source: str, out_dir: str, late_days: int = LATE_DAYS, compact_every: int = 10,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reviews per review day; lines older than the watermark are dropped.
+    """Reviews per review day, without lines received more than ``late_days`` after it.
 
-    The watermark trails the latest review day seen by ``watermark``;
-    a line whose review day is behind it arrives too late to be counted
-    and its day's state is already final.  Updated days are merged into the
-    result table after every batch.
+    Lateness is judged by each line's own time of receipt, so the counts don't
+    depend on how the lines fall into batches.  A batch writes its own counts
+    only; readers add them up, and they are folded together now and then.
     """
     lines = parsed_lines(read_feed_stream(spark, source, max_files_per_trigger))
-    dated = (lines.withColumn("review_day", normalized_day(F.col("review_date")))
-             .where(F.col("review_day").isNotNull())
-             .withColumn("event_time", F.col("review_day").cast("timestamp")))
-    counts = (dated.withWatermark("event_time", watermark)
-              .groupBy("event_time").agg(F.count(F.lit(1)).alias("reviews")))
+    timely = (lines.withColumn("review_day", normalized_day(F.col("review_date")))
+              .where(F.datediff("received_at", "review_day") <= late_days))
     table = f"{out_dir}/table"
+    init_table(spark, spark.createDataFrame([], "review_day date, reviews long"), table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(F.to_date("event_time").alias("review_day"), "reviews")
-        if current_version(spark, table) is None:
-            write_version(spark, updates, table)
-            return
-        kept = read_current(spark, table).join(updates.select("review_day"), "review_day", "left_anti")
-        write_version(spark, kept.unionByName(updates), table)
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/checkpoint")
-    if current_version(spark, table) is None:
-        return spark.createDataFrame([], "review_day date, reviews long")
-    return read_current(spark, table)
+        counts = batch.groupBy("review_day").agg(F.count(F.lit(1)).alias("reviews"))
+        append_delta(spark, counts, table, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, table, _sum_per_day)
+
+    run_available(timely.writeStream.foreachBatch(merge), f"{out_dir}/checkpoint")
+    return read_merged(spark, table, _sum_per_day)[0]
+

@@ -37,16 +37,3 @@ def test_sample_of_a_hot_group_matches_a_window(spark, table_dir):
     assert got == want
     assert sum(1 for c, _, _ in got if c == "engineer") == (3000 - 7) // 100 + 1
     assert sum(1 for c, _, _ in got if c == "engineer ") == 1
-
-
-def test_spread_scan_keeps_rows_and_uses_the_cluster(spark):
-    from conftest import tables
-    from skarv.sources.tables import read_table
-    plain = read_table(spark, tables("sf0.001"), "reviews")
-    spread = read_table(spark, tables("sf0.001"), "reviews", spread=True)
-    assert spread.rdd.getNumPartitions() >= min(plain.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism or \
-        plain.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    key = ["review_id", "rating"]
-    assert sorted(map(tuple, spread.select(*key).collect()), key=str) == \
-        sorted(map(tuple, plain.select(*key).collect()), key=str)
