@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skarv.graph import algorithms
+from skarv.graph.components import connected_nodes
 from skarv.graph.model import Graph, dangling_edges, load_graph, write_graph
 from skarv.graph.pregel import pregel
 from skarv.sources.records import write_records
@@ -248,3 +249,15 @@ def pregel_vertex_program(spark: SparkSession, base_dir: str) -> DataFrame:
                  aggregators={"active_vertices": F.count_if("active")})
     return run.state.select(F.col("id").alias("vertex_id"), F.col("value").alias("label"),
                             F.lit(len(run.steps)).alias("supersteps"))
+
+
+def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The connected part of every vertex, ignoring edge directions, and its size."""
+    g = graph(spark, base_dir)
+    scratch = Materialized(spark, "connected-parts")
+    parts = connected_nodes(g.edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labelled = scratch.write(g.vertices.select(F.col("id").alias("node")).join(parts, "node", "left").select(
+        F.col("node").alias("vertex_id"), F.coalesce("component", "node").alias("component_id")))
+    # Written and read again, the sizes get a shuffle of their own, so a giant part can be split.
+    sizes = scratch.write(labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")))
+    return labelled.join(sizes, "component_id").select("vertex_id", "component_id", "component_size")

@@ -39,3 +39,21 @@ def test_components_of_paths_hubs_and_loops(spark):
     found = {r["node"]: r["component"] for r in connected_nodes(
         spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**dict.fromkeys((2, 4, 5, 7, 9), 2), **dict.fromkeys(range(100, 130), 100), 50: 50}
+
+
+def test_connected_parts_of_the_loaded_graph(spark):
+    from conftest import tables
+    from skarv.plans import graphs
+    got = {r.vertex_id: r for r in graphs.connected_components(spark, tables("sf0.001")).collect()}
+    g = graphs.graph(spark, tables("sf0.001"))
+    part = {r.id: r.id for r in g.vertices.collect()}
+    edges = [(r.src, r.dst) for r in g.edges.collect()]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in edges:
+            least = min(part[a], part[b])
+            changed |= part[a] != part[b]
+            part[a] = part[b] = least
+    assert {k: r.component_id for k, r in got.items()} == part
+    assert all(r.component_size == list(part.values()).count(r.component_id) for r in list(got.values())[:50])
