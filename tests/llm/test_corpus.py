@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skarv.llm import byte_bpe, fixity, language_id, mixing, near_duplicates, nearest, substring_dedup, toxicity
-from skarv.llm import vector_join
+from skarv.llm import byte_bpe, fixity, language_id, mixing, near_duplicates, nearest, repeat_groups, substring_dedup
+from skarv.llm import toxicity, vector_join
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
@@ -55,6 +55,32 @@ def test_repeated_windows_are_cut(docs):
     assert sorted(got) == sorted(want)
 
 
+@pytest.mark.parametrize("length, crowd", [(200, 4096), (200, 1), (90, 3), (40, 4096)])
+def test_repeated_bytes_are_cut(docs, length, crowd):
+    rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
+    count = {}
+    for _, b in rows:
+        for i in range(len(b) - length + 1):
+            count[b[i:i + length]] = count.get(b[i:i + length], 0) + 1
+    want = []
+    for i, b in rows:
+        gone = np.zeros(len(b) + 1, dtype=bool)
+        for j in range(len(b) - length + 1):
+            if count[b[j:j + length]] > 1:
+                gone[j:j + length] = True
+        spans = int((gone[:-1] & ~gone[1:]).sum())
+        want.append((i, len(b), int(gone.sum()), spans, bytes(x for x, g in zip(b, gone) if not g)))
+    got = repeat_groups.remove_repeats(docs, length=length, crowd=crowd).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(want)
+
+
+def test_intervals_hold_every_common_prefix():
+    rows = np.frombuffer(b"abaa" b"abab" b"abab" b"acaa" b"bbbb" b"bbba", np.uint8).reshape(-1, 4)
+    order, shared = repeat_groups.common_prefixes(rows)
+    found = {(d, frozenset(order[a:b + 1].tolist())) for d, a, b in repeat_groups.prefix_intervals(shared, 1)}
+    assert found == {(1, frozenset({0, 1, 2, 3})), (3, frozenset({0, 1, 2})), (4, frozenset({1, 2})), (3, frozenset({4, 5}))}
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_near_duplicate_groups(docs, n, percent):
     sets = {}
@@ -167,5 +193,6 @@ def test_damaged_records_are_located(spark):
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert substring_dedup.remove_repeats(none).count() == 0
+    assert repeat_groups.remove_repeats(none).count() == 0
     assert near_duplicates.near_duplicates(none).count() == 0
     assert mixing.copies(none).count() == 0
