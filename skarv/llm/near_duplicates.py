@@ -11,11 +11,14 @@ reaches a threshold; linked texts form groups.  The join is exact.
 2. **Families.**  Sets that share a part, directly or through others, form a
    family; no pair outside one can link.
 3. **Tiles.**  A family too large for one block is cut by size band, and a
-   large band by hash, into blocks of bounded size.  Pairs of blocks are searched for components: a
-   hashed bitmap of each set bounds the overlap of two sets from above, and
-   only pairs that could link have their sorted arrays intersected.  Pairs
-   already connected are skipped, so a group of thousands of copies costs one
-   comparison each, and links leave a task as a spanning tree.
+   large band by hash, into blocks of bounded size.  Pairs of blocks are searched
+   for components: a hashed bitmap of each set bounds the overlap of two sets
+   from above.  What the bitmaps connect forms new, much smaller families.
+4. **Intersection.**  These are cut into tiles again, now with the sorted n-gram
+   arrays, and the pairs that could link by their bitmaps are intersected.
+
+Sets already connected are skipped in a tile, so a group of thousands of copies
+costs one comparison each, and links leave a task as a spanning tree.
 
 Words are runs of anything but ASCII white space, with A to Z in lower case.
 Defined results: a text with fewer words than ``n`` has its whole word sequence
@@ -125,16 +128,16 @@ def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(out, axis=1).view(np.uint64)
 
 
-def linked(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+def linked(sizes: np.ndarray, bits: np.ndarray, side: np.ndarray, percent: int,
+           sets: list[np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
     """A spanning tree of each component among sets, as pairs of their numbers.
 
     ``side`` is 0 or 1 for sets of two different blocks, whose own pairs are
-    searched elsewhere, and 2 for all sets of one block.
+    searched elsewhere, and 2 for all sets of one block.  Without ``sets``,
+    two sets count as linked if their bitmaps don't rule it out.
     """
-    sizes = np.array([len(s) for s in sets])
-    bits = bitmaps(sets)
-    left = np.ones(len(sets), dtype=bool)
-    for seed in range(len(sets)):
+    left = np.ones(len(sizes), dtype=bool)
+    for seed in range(len(sizes)):
         if not left[seed]:
             continue
         left[seed] = False
@@ -145,7 +148,13 @@ def linked(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iterator[t
             both = sizes[others] + sizes[a]
             apart = np.bitwise_count(bits[others] ^ bits[a]).sum(axis=1)
             most = (both - apart) // 2
-            for b in others[100 * most >= percent * (both - most)].tolist():
+            near = others[100 * most >= percent * (both - most)]
+            if sets is None:
+                left[near] = False
+                reached += near.tolist()
+                yield from ((a, b) for b in near.tolist())
+                continue
+            for b in near.tolist():
                 common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
                 if 100 * common >= percent * (sizes[a] + sizes[b] - common):
                     left[b] = False
@@ -172,6 +181,13 @@ def grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _named(nodes: np.ndarray, pairs: Iterator[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+    """Pairs of numbers as pairs of nodes."""
+    pairs = np.array(list(pairs), dtype=np.int64).reshape(-1, 2)
+    if len(pairs):
+        yield pa.RecordBatch.from_pydict({"a": pa.array(nodes[pairs[:, 0]]), "b": pa.array(nodes[pairs[:, 1]])})
+
+
 def _families(sets: DataFrame, scratch: Materialized) -> DataFrame:
     """``(node, family)`` for the sets that share a part with another set."""
     shared = sets.select("node", F.explode("parts").alias("part"))
@@ -216,6 +232,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Input columns of these two names are replaced.
     """
     scratch = Materialized(docs.sparkSession, "near-duplicates", keep=16)
+    rough = Materialized(docs.sparkSession, "near-families", keep=16)
     bands = Bands(percent)
     docs = docs.drop("n_grams", "group_id")
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -238,12 +255,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     **{c: batch.column(c).slice(row, len(sets)) for c in ("place", "id", "text_key", "text_check")},
                     "node": pa.array(nodes.view(np.int64)),
                     "n_grams": pa.array([len(s) for s in sets], pa.int64()),
+                    "bits": pa.array([b.tobytes() for b in bitmaps(sets)], pa.binary()),
                     "parts": _lists(parts)})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     sets = scratch.write(texts.mapInArrow(describe, (
-        f"place long, id {id_type}, text_key long, text_check int, node long, n_grams long, parts array<long>")))
-    pairs = _block_pairs(sets, _families(sets, scratch), scratch, percent)
+        f"place long, id {id_type}, text_key long, text_check int, node long, n_grams long, bits binary, "
+        "parts array<long>")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in grouped(batches, "pair"):
+            nodes = np.asarray(table.column("node"))
+            new = np.r_[True, nodes[1:] != nodes[:-1]]  # repeated rows have one place
+            table = table.filter(pa.array(new))
+            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)
+            yield from _named(nodes[new], linked(
+                np.asarray(table.column("n_grams")), bits, np.asarray(table.column("side")), percent))
+
+    tiles = _block_pairs(sets, _families(sets, rough), rough, percent)
+    near = rough.write(sets.select("place", "n_grams", "bits").join(tiles, "place").repartition("pair")
+                       .sortWithinPartitions("pair", "node").mapInArrow(compare, "a long, b long"))
+    families = scratch.write(connected_nodes(near).select("node", F.col("component").alias("family")))
+    rough.close()
+    pairs = _block_pairs(sets, families, scratch, percent)
     wanted = docs.sparkSession.sparkContext.broadcast(repeated_keys(
         pairs.select("place"), lambda batch: [members(batch.column(0))], cells_log2=26))
 
@@ -265,10 +299,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             flat, ends = np.asarray(grams.flatten()).view(np.uint64), np.asarray(grams.offsets)
             ends = ends - ends[0]
             own = [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
-            pairs = list(linked(own, np.asarray(table.column("side")), percent))
-            if pairs:
-                a, b = np.array(pairs).T
-                yield pa.RecordBatch.from_pydict({"a": pa.array(nodes[a]), "b": pa.array(nodes[b])})
+            yield from _named(nodes, linked(
+                np.diff(ends), bitmaps(own), np.asarray(table.column("side")), percent, own))
 
     links = (texts.select("place", "text").mapInArrow(fetch, "place long, grams array<long>").join(pairs, "place")
              .repartition("pair").sortWithinPartitions("pair", "node").mapInArrow(search, "a long, b long"))
