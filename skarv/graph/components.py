@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from skarv.session import Materialized
 
 
+def _all_stars(down: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has just one, which itself has none."""
+    ends = down.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("root")).unionByName(
+        down.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("root")))
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("root").alias("root"))
+    return ends.where("up > 1 or up = 1 and root = 1").count() == 0
+
+
 def connected_nodes(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (columns ``a`` and ``b``).
 
@@ -22,8 +30,7 @@ def connected_nodes(edges: DataFrame) -> DataFrame:
     loops = edges.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
     down = scratch.write(edges.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    while not _all_stars(down):
         both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # Written and read again, the minima get a shuffle of their own, so
         # that adaptive execution can split the edges of a hub.
@@ -33,10 +40,6 @@ def connected_nodes(edges: DataFrame) -> DataFrame:
         least = scratch.write(down.groupBy("a").agg(F.min("b").alias("least")))
         hooked = down.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         down = scratch.write(hooked.unionByName(least.select("a", F.col("least").alias("b"))).distinct())
-        after = down.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if after == before:
-            break
-        before = after
     stars = down.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = down.select(F.col("b").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(roots.distinct()).unionByName(

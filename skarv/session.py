@@ -77,6 +77,8 @@ class Materialized:
 
     def __init__(self, spark: SparkSession, purpose: str, keep: int = 2):
         self.spark = spark
+        # Kept here, so that tables can be deleted after the session was stopped.
+        self.hadoop = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
         self.root = scratch_path(spark, purpose)
         self.keep = keep
         self.written = 0
@@ -89,12 +91,12 @@ class Materialized:
         df.write.mode("errorifexists").parquet(path)
         self.paths.append(path)
         while len(self.paths) > self.keep:
-            _delete(self.spark, self.paths.pop(0))
+            _delete(*self.hadoop, self.paths.pop(0))
         return self.spark.read.parquet(path)
 
     def close(self) -> None:
         while self.paths:
-            _delete(self.spark, self.paths.pop(0))
+            _delete(*self.hadoop, self.paths.pop(0))
 
 
 def release_scratch() -> None:
@@ -109,7 +111,6 @@ def release_scratch() -> None:
 atexit.register(release_scratch)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
+def _delete(jvm, configuration, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    hpath.getFileSystem(configuration).delete(hpath, True)
