@@ -3,13 +3,13 @@
 Two texts link when the Jaccard similarity of their sets of word n-grams
 reaches a threshold; linked texts form groups.  The join is exact.
 
-1. **Parts.**  Similar sets have similar sizes, so sizes are cut into bands and
-   a set is compared in its own band and the one below.  The hash range is cut
-   into parts.  If two sets differ in at most ``d`` n-grams and more than ``d``
-   parts of one aren't empty, at least one of these holds the same n-grams in
-   both.  Digests of parts that a count-min sketch finds only once are dropped.
-2. **Families.**  Sets that share a part, directly or through others, form a
-   family; no pair outside one can link.
+1. **Rare n-grams first.**  All n-grams have one order: those that a count-min
+   sketch finds only once, then the others, each by hash.  Two similar sets
+   share one of their first n-grams; how many count as first follows from the
+   set's size and the threshold.  Those found only once can't be shared, so a
+   text that has enough of its own drops out here.
+2. **Families.**  Sets that share a first n-gram, directly or through others,
+   form a family; no pair outside one can link.
 3. **Tiles.**  A family too large for one block is cut by size band, and a
    large band by hash, into blocks of bounded size.  Pairs of blocks are searched
    for components: a hashed bitmap of each set bounds the overlap of two sets
@@ -29,6 +29,7 @@ but never name a group.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,49 +69,13 @@ def gram_sets(data: np.ndarray, bounds: np.ndarray, n: int) -> list[np.ndarray]:
     return sets
 
 
-class Bands:
-    """Size bands, and how much two linked sets can differ in each."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        # A little wider than the ratio of sizes that can still link.
-        self.step = float(np.log(100 / percent + 1e-6))
-
-    def of(self, size: int) -> int:
-        return int(np.log(size) / self.step)
-
-    def most_apart(self, band: int) -> int:
-        """The n-grams that two linked sets can differ in, if the smaller one is in this band."""
-        largest = int(np.exp((band + 1) * self.step)) + 1
-        return largest * (100 - self.percent) // self.percent
-
-
-def part_keys(grams: np.ndarray, bands: Bands) -> np.ndarray:
-    """Digests of a set's parts, for its own band and as the larger set of the band below."""
-    if not len(grams):
-        return grams
-    own = bands.of(len(grams))
-    keys = []
-    sums = np.zeros(len(grams) + 1, dtype=np.uint64)
-    np.cumsum(mix64(grams), out=sums[1:])
-    for band in range(max(0, own - 1), own + 1):
-        apart = bands.most_apart(band)
-        if not apart:
-            continue  # only equal sets can link here
-        parts = (apart + 1) * 11 // 10 + 1  # some will be empty
-        edges = (np.arange(1, parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
-        cuts = np.r_[0, np.searchsorted(grams, edges), len(grams)]
-        name = mix64(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32))
-        full = cuts[1:] > cuts[:-1]
-        keys.append(mix64((sums[cuts[1:]] - sums[cuts[:-1]]) ^ name)[full])
-        if full.sum() <= apart:
-            # Too few parts: an empty one counts too, named with each part of a second cut.
-            other = mix64(grams + np.uint64(1))
-            place = ((other >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-            second = np.zeros(parts, dtype=np.uint64)
-            np.add.at(second, place, other)
-            keys.append(mix64(name[~full][:, None] * np.uint64(3) ^ mix64(second + name)).ravel())
-    return np.concatenate(keys) if keys else grams[:0]
+def first_shared(grams: np.ndarray, repeated: np.ndarray, percent: int) -> np.ndarray:
+    """The repeated ones among a set's first n-grams; sets that link have one in common.
+
+    ``grams`` is sorted and ``repeated`` tells which of them may occur in other sets.
+    """
+    first = len(grams) - -(-percent * len(grams) // 100) + 1
+    return grams[repeated][:max(0, first - int((~repeated).sum()))]
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -189,17 +154,18 @@ def _named(nodes: np.ndarray, pairs: Iterator[tuple[int, int]]) -> Iterator[pa.R
 
 
 def _families(sets: DataFrame, scratch: Materialized) -> DataFrame:
-    """``(node, family)`` for the sets that share a part with another set."""
-    shared = sets.select("node", F.explode("parts").alias("part"))
-    heads = scratch.write(shared.groupBy("part").agg(F.min("node").alias("head"), F.max("node").alias("tail"))
-                          .where("head <> tail").select("part", "head"))
-    pairs = shared.join(heads, "part").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
+    """``(node, family)`` for the sets that share a first n-gram with another set."""
+    shared = sets.select("node", F.explode("first").alias("gram"))
+    heads = scratch.write(shared.groupBy("gram").agg(F.min("node").alias("head"), F.max("node").alias("tail"))
+                          .where("head <> tail").select("gram", "head"))
+    pairs = shared.join(heads, "gram").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
     return connected_nodes(pairs).select("node", F.col("component").alias("family"))
 
 
 def _block_pairs(sets: DataFrame, families: DataFrame, scratch: Materialized, percent: int) -> DataFrame:
     """Every set once for each pair of blocks that it has to be searched in."""
-    step = Bands(percent).step
+    # A little wider than the ratio of sizes that can still link.
+    step = math.log(100 / percent + 1e-6)
     totals = scratch.write(families.groupBy("family").agg(F.count("*").alias("total")))
     band = F.when(F.col("total") > BLOCK_SETS, F.floor(F.log("n_grams") / step)).otherwise(-1)
     chosen = scratch.write(
@@ -233,7 +199,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     scratch = Materialized(docs.sparkSession, "near-duplicates", keep=16)
     rough = Materialized(docs.sparkSession, "near-families", keep=16)
-    bands = Bands(percent)
     docs = docs.drop("n_grams", "group_id")
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.xxhash64(id_col, text).alias("place"), F.col(id_col).alias("id"), text.alias("text"),
@@ -241,7 +206,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, data, bounds in slices(batch.column("text")):
-            yield np.concatenate([part_keys(s, bands) for s in gram_sets(data, bounds, n)])
+            yield np.concatenate(gram_sets(data, bounds, n))
 
     repeated = docs.sparkSession.sparkContext.broadcast(repeated_keys(texts.select("text"), keys))
 
@@ -249,19 +214,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             for row, data, bounds in slices(batch.column("text")):
                 sets = gram_sets(data, bounds, n)
-                parts = [k[repeated.value.repeated(k)] for k in (part_keys(s, bands) for s in sets)]
+                first = [first_shared(s, repeated.value.repeated(s), percent) for s in sets]
                 nodes = mix64(np.array([mix64(s).sum(dtype=np.uint64) for s in sets], np.uint64))
                 yield pa.RecordBatch.from_pydict({
                     **{c: batch.column(c).slice(row, len(sets)) for c in ("place", "id", "text_key", "text_check")},
                     "node": pa.array(nodes.view(np.int64)),
                     "n_grams": pa.array([len(s) for s in sets], pa.int64()),
                     "bits": pa.array([b.tobytes() for b in bitmaps(sets)], pa.binary()),
-                    "parts": _lists(parts)})
+                    "first": _lists(first)})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     sets = scratch.write(texts.mapInArrow(describe, (
         f"place long, id {id_type}, text_key long, text_check int, node long, n_grams long, bits binary, "
-        "parts array<long>")))
+        "first array<long>")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in grouped(batches, "pair"):

@@ -98,15 +98,23 @@ def test_near_duplicate_groups(docs, n, percent):
     assert len(got) == docs.count()
 
 
-def test_every_pair_of_similar_sets_shares_a_part():
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_first_gram(percent):
     rng = np.random.default_rng(1)
-    for percent in (80, 90):
-        bands = near_duplicates.Bands(percent)
-        for size in [*range(1, 60), 500]:
-            one = np.sort(rng.integers(0, 2 ** 63, size, dtype=np.uint64) * np.uint64(2))
-            drop = size * (100 - percent) // 100
-            keys = [set(near_duplicates.part_keys(s, bands).tolist()) for s in (one, np.delete(one, range(drop)))]
-            assert not drop or keys[0] & keys[1]
+    for size in [*range(1, 120), 500, 501]:
+        for _ in range(5):
+            one = np.unique(rng.integers(0, 2 ** 63, size, dtype=np.uint64))
+            common = rng.permutation(one)[-(-len(one) * percent // 100):]
+            other = np.setdiff1d(one, common[:len(one) * (100 - percent) // 100])
+            common = np.intersect1d(one, other)
+            extra = len(common) * 100 // percent - len(one)  # as many more as the threshold still allows
+            other = np.union1d(other, rng.integers(0, 2 ** 63, max(0, extra), dtype=np.uint64))
+            assert 100 * len(common) >= percent * len(np.union1d(one, other))
+            # Every common n-gram counts as repeated, and so may any other.
+            chance = rng.random()
+            busy = np.union1d(common, np.union1d(one, other)[rng.random(len(np.union1d(one, other))) < chance])
+            keys = [near_duplicates.first_shared(s, np.isin(s, busy), percent) for s in (one, other)]
+            assert len(np.intersect1d(*keys))
 
 
 def test_mixing_nears_its_targets_and_repeats(docs):
