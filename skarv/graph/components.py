@@ -35,8 +35,7 @@ def connected_nodes(edges: DataFrame) -> DataFrame:
         # Written and read again, the minima get a shuffle of their own, so
         # that adaptive execution can split the edges of a hub.
         least = scratch.write(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")))
-        down = scratch.write(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                             .distinct())
+        down = scratch.write(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
         least = scratch.write(down.groupBy("a").agg(F.min("b").alias("least")))
         hooked = down.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         down = scratch.write(hooked.unionByName(least.select("a", F.col("least").alias("b"))).distinct())

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skarv.session import Materialized
+
 
 @dataclass
 class Graph:
@@ -39,14 +41,19 @@ def listed_vertices(vertex_rows: DataFrame, id_col: str = "vertex_id") -> DataFr
     return vertex_rows.select(F.col(id_col).alias("id")).distinct()
 
 
+def _written_vertices(vertex_rows: DataFrame, id_col: str) -> DataFrame:
+    return Materialized(vertex_rows.sparkSession, "vertices", keep=1).write(listed_vertices(vertex_rows, id_col))
+
+
 def load_graph(vertex_rows: DataFrame, edge_rows: DataFrame, id_col: str = "vertex_id") -> Graph:
     """The clean graph: listed vertices and distinct edges between them.
 
-    Membership is checked with two left-semi joins on distinct edges; a hub
-    that receives a large share of the edges is split by adaptive skew-join
-    handling.
+    Membership is checked with two left-semi joins on distinct edges.  The
+    vertices are written once and read again: only then do both sides of the
+    joins have a shuffle of their own, which adaptive execution needs to split
+    a hub that holds a large share of the edges.
     """
-    vertices = listed_vertices(vertex_rows, id_col)
+    vertices = _written_vertices(vertex_rows, id_col)
     distinct = edge_rows.select("src", "dst").distinct()
     ok = (distinct.join(vertices.select(F.col("id").alias("src")), "src", "left_semi")
           .join(vertices.select(F.col("id").alias("dst")), "dst", "left_semi")
@@ -56,7 +63,7 @@ def load_graph(vertex_rows: DataFrame, edge_rows: DataFrame, id_col: str = "vert
 
 def dangling_edges(vertex_rows: DataFrame, edge_rows: DataFrame, id_col: str = "vertex_id") -> DataFrame:
     """Distinct edges naming an unlisted vertex: which end is missing and how many rows."""
-    vertices = listed_vertices(vertex_rows, id_col)
+    vertices = _written_vertices(vertex_rows, id_col)
     pairs = edge_rows.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("edge_rows"))
     marked = (pairs.join(vertices.select(F.col("id").alias("src"), F.lit(True).alias("_src_ok")), "src", "left")
               .join(vertices.select(F.col("id").alias("dst"), F.lit(True).alias("_dst_ok")), "dst", "left"))
