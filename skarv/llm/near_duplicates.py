@@ -34,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skarv.graph.components import connected_nodes
@@ -191,18 +191,18 @@ def _block_pairs(sets: DataFrame, families: DataFrame, scratch: Materialized, pe
                          .select("place", "node", "pair", "side"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
-                    percent: int = 80) -> DataFrame:
-    """``docs`` with ``n_grams`` (set size) and ``group_id``, the least id of its group.
+def _text_keys(text_col: str) -> list[Column]:
+    """Two hashes that stand for a text."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return [F.xxhash64(text).alias("text_key"), F.hash(text).alias("text_check")]
 
-    Input columns of these two names are replaced.
-    """
-    scratch = Materialized(docs.sparkSession, "near-duplicates", keep=16)
+
+def _components(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int, scratch: Materialized) -> DataFrame:
+    """``id``, the text's keys, ``n_grams`` and ``component`` of every row; those without words share a component."""
     rough = Materialized(docs.sparkSession, "near-families", keep=16)
-    docs = docs.drop("n_grams", "group_id")
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.xxhash64(id_col, text).alias("place"), F.col(id_col).alias("id"), text.alias("text"),
-                        F.xxhash64(text).alias("text_key"), F.hash(text).alias("text_check"))
+                        *_text_keys(text_col))
 
     def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, data, bounds in slices(batch.column("text")):
@@ -271,19 +271,50 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .repartition("pair").sortWithinPartitions("pair", "node").mapInArrow(search, "a long, b long"))
     components = scratch.write(connected_nodes(scratch.write(links)))
 
-    named = sets.select("id", "text_key", "text_check", "n_grams", "node").join(components, "node", "left").select(
+    return sets.select("id", "text_key", "text_check", "n_grams", "node").join(components, "node", "left").select(
         "id", "text_key", "text_check", "n_grams", F.coalesce("component", "node").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
+                    percent: int = 80) -> DataFrame:
+    """``docs`` with ``n_grams`` (set size) and ``group_id``, the least id of its group.
+
+    Input columns of these two names are replaced.
+    """
+    scratch = Materialized(docs.sparkSession, "near-duplicates", keep=16)
+    docs = docs.drop("n_grams", "group_id")
+    named = _components(docs, id_col, text_col, n, percent, scratch)
     least = scratch.write(named.where("n_grams > 0").groupBy("component").agg(F.min("id").alias("group_id")))
     by_text = scratch.write(named.groupBy("text_key", "text_check").agg(
         F.first("n_grams").alias("n_grams"), F.first("component").alias("component"))
         .join(least, "component", "left").drop("component"))
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(text).alias("text_key"),
-                        F.hash(text).alias("text_check"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), *_text_keys(text_col))
     return keyed.join(by_text, ["text_key", "text_check"]).select(
         "row.*", "n_grams", F.when(F.col("n_grams") > 0, F.col("group_id")).otherwise(F.col(f"row.`{id_col}`"))
         .alias("group_id"))
 
 
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
+                percent: int = 80) -> DataFrame:
+    """One row of each group: the one of least id, or any if the group has no ids.
+
+    Groups are told apart by their texts, so an id that stands for two unrelated
+    texts keeps both.  Rows without words link with nothing and stay; only
+    repeats of such a whole row are left out.
+    """
+    scratch = Materialized(docs.sparkSession, "one-of-each", keep=16)
+    named = _components(docs, id_col, text_col, n, percent, scratch)
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key", "text_check")
+    chosen = scratch.write(named.where("n_grams > 0").groupBy("component").agg(F.min(order).alias("least"))
+                           .select("component", "least.*"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), *_text_keys(text_col))
+    # What is left of a group has one id and text; the greatest row has values where others have nulls.
+    kept = (keyed.join(chosen, ["text_key", "text_check"]).where(F.col(f"row.`{id_col}`").eqNullSafe(F.col("id")))
+            .groupBy("component").agg(F.max("row").alias("row")).select("row.*"))
+    has_words = F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return kept.unionByName(docs.where(~has_words).distinct())
+
+
 def shingle_groups(spark, base_dir: str) -> DataFrame:
     """Per document, its number of 3-word shingles and its group at a Jaccard similarity of 0.9."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
