@@ -125,7 +125,8 @@ def search(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_
     scratch = Materialized(spark, "nearest", keep=1 << 30)
     rows = same_length(vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()), vector_col).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
-    some = sample(rows, "vector", FIT_VECTORS)
+    # Copies share a hash, so a large group of them could fill the sample.
+    some = sample(rows.select("vector").distinct(), "vector", FIT_VECTORS)
     schema = "query_id long, vec_id long, score double"
     if not len(some):
         return spark.createDataFrame([], schema).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")

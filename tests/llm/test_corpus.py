@@ -186,6 +186,26 @@ def test_vectors_against_all_pairs(spark):
     assert len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(best)
 
 
+def test_copies_of_a_vector_leave_other_queries_their_neighbours(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(1500, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    often = frame.orderBy(F.xxhash64("embedding", F.lit(3))).first()
+    copies = spark.range(10_000, 13_000).select(F.col("id").alias("vec_id"), F.array(*map(F.lit, often.embedding)).alias("embedding"))
+    found = nearest.search(frame.unionByName(copies), F.col("vec_id") < 300).collect()
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = units @ units.T
+    np.fill_diagonal(near, -2)
+    near[:, often.vec_id] = -2
+    asked = [q for q in range(300) if q != often.vec_id]
+    want = {(q, int(r)) for q in asked for r in np.argsort(-near[q])[:5]}
+    # The copies displace neighbours of the few queries close to them.
+    crowded = {r.query_id for r in found if r.vec_id >= 10_000 or r.vec_id == often.vec_id}
+    want = {(q, r) for q, r in want if q not in crowded}
+    assert len(want) > 1000
+    assert len(want & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(want)
+
+
 def test_damaged_records_are_located(spark):
     schema = "file string, offset long, payload string"
     good = [(f, o * 40_000, f"{f}{o}") for f in ("a", "b") for o in range(300)] + [(None, None, None), ("c", 0, "")]
