@@ -3,9 +3,10 @@
 Features are the distinct words, word pairs and pairs with one word skipped of
 a text, hashed to ``DIMENSIONS`` coordinates.  FTRL-proximal learns with a rate
 of its own for each coordinate, and its L1 penalty leaves most weights at zero.
-Labelled rows are dealt into shards of bounded size; each shard trains a model
-and the weights are averaged, for ``ROUNDS`` rounds that start from the average
-before.  The model's size is fixed, so it can be broadcast.
+Labelled rows are dealt into shards of bounded size; each shard trains a model,
+for ``ROUNDS`` rounds that start from the weights before.  A weight changes by
+the average over the shards that have its feature, so a word that few shards
+have counts in full.  The model's size is fixed, so it can be broadcast.
 
 Defined results: a null or empty text has no features and gets the score of the
 intercept; rows without a label don't train; without any labelled rows all
@@ -90,14 +91,15 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
 
         def fit(shard: pa.Table) -> pa.Table:
             shard = shard.combine_chunks()
-            own = ftrl(features(shard.column("text")), np.asarray(shard.column("label")), before.value)
-            at = np.flatnonzero(own)
-            return pa.table({"at": pa.array(at), "weight": pa.array(own[at])})
-
-        learned = dealt.groupBy("shard").applyInArrow(fit, "at long, weight double").groupBy("at").agg(
-            (F.sum("weight") / shards).alias("weight")).toPandas()
-        weights = np.zeros(DIMENSIONS)
-        weights[learned["at"].to_numpy()] = learned["weight"].to_numpy()
+            found = features(shard.column("text"))
+            own = ftrl(found, np.asarray(shard.column("label")), before.value)
+            at = np.unique(np.concatenate(found))
+            return pa.table({"at": pa.array(at), "change": pa.array(own[at] - before.value[at])})
+
+        learned = dealt.groupBy("shard").applyInArrow(fit, "at long, change double").groupBy("at").agg(
+            F.avg("change").alias("change")).where("change <> 0").toPandas()
+        weights = weights.copy()
+        weights[learned["at"].to_numpy()] += learned["change"].to_numpy()
     return weights
 
 

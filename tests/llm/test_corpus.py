@@ -6,6 +6,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,6 +207,17 @@ def test_copies_of_a_vector_leave_other_queries_their_neighbours(spark):
     assert len(want & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(want)
 
 
+def test_a_word_that_one_shard_has_counts_in_full(spark, monkeypatch):
+    """Made-up words; rows are dealt in turn, so that of ten shards only the first gets texts with the rare one."""
+    monkeypatch.setattr(toxicity, "SHARD_ROWS", 100)
+    rows = [("calm" if i // 10 % 2 else "common" if i % 10 else "rare", 1 - i // 10 % 2) for i in range(1000)]
+    weigh = lambda some: toxicity.train(spark.createDataFrame(some, "text string, toxic int").coalesce(1))
+    rare = toxicity.features(pa.array(["rare"]))[0][1]
+    alone = weigh(rows[::10])[rare]
+    assert alone > 0
+    assert weigh(rows)[rare] > 0.5 * alone
+
+
 def test_damaged_records_are_located(spark):
     schema = "file string, offset long, payload string"
     good = [(f, o * 40_000, f"{f}{o}") for f in ("a", "b") for o in range(300)] + [(None, None, None), ("c", 0, "")]
