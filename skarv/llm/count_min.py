@@ -78,7 +78,7 @@ def repeated_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[
             for keys in keys_of(batch):
                 held.append(keys)
                 size += len(keys)
-                if size >= 1 << 21:
+                if size >= 1 << 18:
                     yield flush()
                     held, size = [], 0
         if size:

@@ -90,23 +90,34 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.
         row = last
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, bounds: np.ndarray,
+          parts: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words in bytes, and each text's first word.
 
     The third array has one entry more than there are texts: text ``i`` owns
-    the words from entry ``i`` up to entry ``i + 1``.
+    the words from entry ``i`` up to entry ``i + 1``.  ``parts`` tells for each
+    byte value whether it parts words.
     """
     n = len(data)
     edge = np.zeros(n + 1, dtype=bool)
     edge[bounds] = True
     gap = np.ones(n + 2, dtype=bool)
-    gap[1:-1] = IS_SPACE[data]
+    gap[1:-1] = parts[data]
     inside = ~gap[1:-1]
     starts = np.flatnonzero(inside & (edge[:-1] | gap[:-2]))
     ends = np.flatnonzero(inside & (edge[1:] | gap[2:])) + 1
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts at these places, as one Arrow column."""
+    sizes = ends - starts
+    offsets = np.r_[0, np.cumsum(sizes)]
+    flat = data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [
+        None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(flat)]).cast(pa.large_string())
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's bytes."""
     return WORD_HASH.ranges(WORD_HASH.prefix(BYTE_VALUES[data]), starts, ends)
