@@ -149,13 +149,13 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
     """Fit the automata on excerpts of labelled rows; rows without text or language are left out.
 
-    The rows are found by a hash threshold that follows each language's count,
-    so the driver receives a few excerpts per language, whatever the input's
-    size.
+    The rows are found by a hash threshold that follows each language's number
+    of different texts, so the driver receives a few excerpts per language,
+    whatever the input's size and however often a text is repeated.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         "lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = dict(rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect())
     if not counts:
         return LanguageModel({})
     wanted = 4 * sample_bytes // EXCERPT

@@ -236,3 +236,22 @@ def test_empty_tables(docs):
     assert repeat_groups.remove_repeats(none).count() == 0
     assert near_duplicates.near_duplicates(none).count() == 0
     assert mixing.copies(none).count() == 0
+
+
+def test_copies_of_a_text_leave_its_language_learnt(spark):
+    """Invented languages; in one of them almost all rows repeat one text."""
+    rows = [("aa", "abc cab dac " * 5 if i < 4000 else f"abd dab cab {'abcd'[i % 4] * 3}") for i in range(4020)]
+    rows += [("bb", f"xyz zyx wxy {'wxyz'[i % 4] * 3}") for i in range(40)]
+    for seed in "abcd":
+        table = spark.createDataFrame([(lang, f"{text} {'abcd' if lang == 'aa' else 'wxyz'}{seed * (lang == 'aa')}")
+                                       for lang, text in rows], "lang string, text string")
+        assert language_id.train(table, sample_bytes=3000).languages == ["aa", "bb"]
+
+
+def test_labelled_documents_are_sampled_by_id(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 4 > 0, 1).alias("toxic"))
+    assert toxicity.labelled_sample(docs, labels).count() == 3000
+    assert 400 < toxicity.labelled_sample(docs, labels, most=500).count() < 600
+    unlearnt = toxicity.train(docs.limit(0).join(labels, "doc_id"))
+    assert all(row.score < 1e-9 for row in toxicity.score(docs.limit(2), unlearnt).collect())
