@@ -19,6 +19,7 @@ gives no pieces; columns other than id and text aren't read.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,11 +37,12 @@ EVEN_COST = 6 * 1024
 #: Tokens that a task packs at a time.
 HELD_TOKENS = 1 << 21
 #: Words whose tokens a Python worker remembers at a time.
-REMEMBERED = 500_000
+REMEMBERED = 750_000
+_MARKS = frozenset(".,;:!?")
 
 
 class WordTokens:
-    """Token ids of texts, for tokenizers that never join what white space parts.
+    """Token ids of texts, for tokenizers that lower capitals and part words, white space and marks.
 
     It remembers the ids of the words it meets.  Shared as a broadcast, it lives as
     long as the Python worker, over all of its tasks.
@@ -49,16 +51,47 @@ class WordTokens:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab()
+        #: Tokens that stand at the end of a word only.
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as unsigned little-endian 32-bit numbers."""
         parted = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) >= REMEMBERED:
             self.known = {}
-        new = list(set().union(*parted).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in parted]
+        known = self.known
+        new = {word: _stem(word) for word in set().union(*parted).difference(known)}
+        stems = {part for parts in new.values() for part in parts}.difference(known)
+        letters = [stem for stem in stems if stem.isalpha()]
+        others = list(stems.difference(letters))
+        known.update(zip(letters, self._words(letters)))
+        known.update(zip(others, self._each(others)))
+        for word, (stem, end) in new.items():
+            known[word] = known[stem] + known[end]
+        return [b"".join(map(known.__getitem__, words)) for words in parted]
+
+    def _each(self, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes()
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The same, faster: all words in one text, cut at the tokens that end a word."""
+        whole = self._each([" ".join(words)])[0]
+        ends = (4 * (np.flatnonzero(self.last[np.frombuffer(whole, "<u4")]) + 1)).tolist()
+        if len(ends) != len(words):
+            return self._each(words)
+        return [whole[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def _stem(word: str) -> tuple[str, str]:
+    """A word without capitals, and the mark at its end, which has tokens of its own."""
+    end = ""
+    if word[-1:] in _MARKS and word[-2:-1].lower().isalpha():
+        word, end = word[:-1], word[-1]
+    return word.lower() if word.isascii() else word, end
 
 
 def cost(length: np.ndarray) -> np.ndarray:
@@ -141,6 +174,8 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, id_col: str = "doc_id", text_col
     names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core; more threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         packer = _Packer(sequence, TaskContext.get().partitionId() << 33)
 
         def packed(id_array_type: pa.DataType, last: bool = False) -> Iterator[pa.RecordBatch]:
