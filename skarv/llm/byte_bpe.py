@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Split pieces whose tokens a task remembers at a time.
+#: Split pieces whose tokens a Python worker remembers at a time.
 REMEMBERED = 500_000
 
 
@@ -185,15 +185,13 @@ def split(text: str) -> list[str]:
 
 def encode(vocabulary: Vocabulary, spark: SparkSession):
     """A column function from texts to token ids (``array<int>``)."""
-    # The vocabulary has a fixed size, so it can be broadcast whatever the corpus.
-    shared = spark.sparkContext.broadcast(vocabulary)
-    remembered: list[Pieces] = []
+    # The vocabulary has a fixed size, so it can be broadcast whatever the corpus.  A broadcast
+    # lives as long as the Python worker, and so do the pieces that its tasks have met.
+    shared = spark.sparkContext.broadcast(Pieces(vocabulary))
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        if not remembered:
-            remembered.append(Pieces(shared.value))
-        ids = [remembered[0].encode(text.as_py() or "") for text in texts]
+        ids = [shared.value.encode(text.as_py() or "") for text in texts]
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
