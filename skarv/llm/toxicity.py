@@ -3,7 +3,8 @@
 Features are the distinct words, word pairs and pairs with one word skipped of
 a text, hashed to ``DIMENSIONS`` coordinates.  FTRL-proximal learns with a rate
 of its own for each coordinate, and its L1 penalty leaves most weights at zero.
-Labelled rows are dealt into shards of bounded size; each shard trains a model,
+It learns from at most about ``SAMPLE_ROWS`` labelled documents, picked by a hash of
+their ids.  These are dealt into shards of bounded size; each shard trains a model,
 for ``ROUNDS`` rounds that start from the weights before.  A weight changes by
 the average over the shards that have its feature, so a word that few shards
 have counts in full.  The model's size is fixed, so it can be broadcast.
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 
 from skarv.llm.language_id import folded, held_out
 from skarv.llm.text_arrays import binary_column, mix64, slices, word_hashes, words
+from skarv.session import Materialized
 
 DIMENSIONS = 1 << 20
+SAMPLE_ROWS = 1 << 16
 SHARD_ROWS = 4096
 ROUNDS = 2
 PASSES = 5
@@ -73,11 +76,25 @@ def ftrl(rows: list[np.ndarray], labels: np.ndarray, start: np.ndarray) -> np.nd
     return weights(np.arange(DIMENSIONS))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic",
+                    most: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of ``docs`` with a label, for about ``most`` of the labelled ids if there are more.
+
+    The picked labels are few enough to be sent to all tasks, so no text is shuffled.
+    """
+    known = labels.where(F.col(label_col).isNotNull()).select(id_col, label_col)
+    share = min(1.0, most / max(1, known.count()))
+    picked = known.where(F.pmod(F.xxhash64(id_col, F.lit(5)), F.lit(1 << 30)) < share * (1 << 30))
+    return docs.join(F.broadcast(picked), id_col)
+
+
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> np.ndarray:
     """Averaged weights, learned from every row that has a label."""
     spark = labelled.sparkSession
-    rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+    # Written once: every round reads the same rows in the same order, also after an executor is lost.
+    scratch = Materialized(spark, "labelled", keep=1)
+    rows = scratch.write(labelled.where(F.col(label_col).isNotNull()).select(
+        F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")))
     count = rows.count()
     weights = np.zeros(DIMENSIONS)
     if not count:
@@ -100,6 +117,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
             F.avg("change").alias("change")).where("change <> 0").toPandas()
         weights = weights.copy()
         weights[learned["at"].to_numpy()] += learned["change"].to_numpy()
+    scratch.close()
     return weights
 
 
@@ -124,5 +142,5 @@ def document_toxicity(spark, base_dir: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labelled ones."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
-    weights = train(docs.join(labels.where(~held_out()), "doc_id"))
+    weights = train(labelled_sample(docs, labels.where(~held_out())))
     return score(docs, weights).select("doc_id", held_out().alias("held_out"), "score", "predicted")
