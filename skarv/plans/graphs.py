@@ -261,3 +261,10 @@ def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
     # Written and read again, the sizes get a shuffle of their own, so a giant part can be split.
     sizes = scratch.write(labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")))
     return labelled.join(sizes, "component_id").select("vertex_id", "component_id", "component_size")
+
+
+def core_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How deep each vertex lies in the densely knit part of the graph, whatever the direction of edges."""
+    found = algorithms.core_numbers(graph(spark, base_dir)).state
+    return found.select(F.col("id").alias("vertex_id"), F.col("value.neighbours").alias("neighbours"),
+                        F.col("value.core").cast("int").alias("core"))

@@ -99,6 +99,36 @@ class Materialized:
             _delete(*self.hadoop, self.paths.pop(0))
 
 
+class BucketedTables(Materialized):
+    """Intermediate tables stored by key, so that joins and groupings on it don't move them.
+
+    They have as many buckets as shuffles have partitions, one file each.  Spark only keeps
+    track of buckets for tables of its catalog, so each has a name there until it is deleted.
+    """
+
+    def write(self, df: DataFrame, keys: list[str]) -> DataFrame:
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        path, name = f"{self.root}/{self.written:05d}", f"skarv_{uuid.uuid4().hex}"
+        self.written += 1
+        (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+         .option("path", path).format("parquet").saveAsTable(name))
+        self.paths.append(path)
+        self.names = [*getattr(self, "names", []), name]
+        while len(self.paths) > self.keep:
+            self._drop()
+        return self.spark.table(name)
+
+    def _drop(self) -> None:
+        name = self.names.pop(0)
+        if self.spark.sparkContext._jsc is not None:
+            self.spark.sql(f"drop table if exists {name}")
+        _delete(*self.hadoop, self.paths.pop(0))
+
+    def close(self) -> None:
+        while self.paths:
+            self._drop()
+
+
 def release_scratch() -> None:
     """Delete the intermediate tables that this process has made so far.
 

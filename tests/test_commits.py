@@ -18,6 +18,26 @@ def test_a_version_without_commit_is_not_read(spark, tmp_path):
     assert read_current(spark, table).count() == 5
 
 
+def test_a_writer_that_loses_changes_nothing(spark, tmp_path):
+    """The second writer starts and commits while the first one still computes its rows."""
+    table = str(tmp_path / "table")
+    write_version(spark, spark.range(3), table)
+
+    class Slow:
+        """Rows whose writing takes long enough for another commit."""
+
+        @property
+        def write(self):
+            write_version(spark, spark.range(5), table)
+            return spark.range(7).write
+
+    with pytest.raises(RuntimeError, match="another writer"):
+        write_version(spark, Slow(), table)
+    assert read_current(spark, table).count() == 5
+    write_version(spark, spark.range(8), table)
+    assert read_current(spark, table).count() == 8
+
+
 def _hops(spark, length, **limit):
     chain = Graph(spark.range(length).select(F.col("id").cast("string").alias("id")),
                   spark.range(length - 1).select(F.col("id").cast("string").alias("src"),
