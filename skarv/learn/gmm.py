@@ -11,6 +11,9 @@ Densities are handled in log space: ``ln N = -(d ln 2 pi + ln|S| + m) / 2``
 with the Cholesky factor of each covariance computed once per pass on the
 driver, and responsibilities use log-sum-exp, so densities far below the
 smallest double neither vanish nor give 0/0.
+
+A component that no row belongs to gets the weight 0, keeps its mean and covariance,
+and takes no rows from then on.
 """
 
 from __future__ import annotations
@@ -25,9 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skarv.sources.models import MIXTURE_SCHEMA
+from skarv.sources.versioned import current_version, read_current, write_version
 
 SINGULAR_RIDGE = 1e-4
 FLAT_EIGENVALUE = 1e-11
+#: A component whose responsibilities sum to less is empty.
+EMPTY = 1e-300
 STATS_SCHEMA = "kind string, component int, i int, value double"
 
 
@@ -220,9 +226,28 @@ def em_step(points: DataFrame, mixture: Mixture, two_pass: bool = False, feature
     """
     first = collect_stats(points, mixture, None, features)
     weights, means = weights_and_means(first)
+    empty = first.r_sum < EMPTY
+    weights[empty], means[empty] = 0.0, mixture.means[empty]
     second_model = Mixture(weights, means, mixture.covs) if two_pass else mixture
     second = collect_stats(points, second_model, means, features)
-    return Mixture(weights, means, covariances(second, singular)), first
+    covs = covariances(second, singular)
+    covs[second.r_sum < EMPTY] = mixture.covs[second.r_sum < EMPTY]
+    return Mixture(weights, means, covs), first
+
+
+def fit(points: DataFrame, start: Mixture, iterations: int, model_dir: str, features: str = "features") -> Mixture:
+    """Run EM up to ``iterations`` in all, storing the mixture after each as a version of the table ``model_dir``.
+
+    A table that already has versions is gone on from, so a run that stopped repeats at most
+    the iteration it was in; ``start`` counts only for a new table.
+    """
+    spark = points.sparkSession
+    done = current_version(spark, model_dir) or 0
+    mixture = Mixture.from_table(read_current(spark, model_dir)) if done else start
+    for _ in range(done, iterations):
+        mixture, _ = em_step(points, mixture, features=features)
+        write_version(spark, mixture.table(spark).coalesce(1), model_dir)
+    return mixture
 
 
 def log_likelihood(points: DataFrame, mixture: Mixture, features: str = "features") -> tuple[int, float]:
@@ -234,8 +259,8 @@ def score(points: DataFrame, mixture: Mixture, key: str = "point_id",
           features: str = "features", weighted: bool = False) -> DataFrame:
     """Per row: ``component`` of highest (log) density and that ``log_density``.
 
-    Mixture weights are ignored unless ``weighted``; ties go to the smaller
-    component.
+    Mixture weights are ignored unless ``weighted``, but a component of weight 0
+    takes no rows; ties go to the smaller component.
     """
     spark = points.sparkSession
     params = _broadcast(spark, mixture)
@@ -246,8 +271,8 @@ def score(points: DataFrame, mixture: Mixture, key: str = "point_id",
             if pdf.empty:
                 continue
             logd = log_densities(_features(pdf, features), means, inv_l, logdet)
-            if weighted:
-                logd = logd + np.log(w)
+            with np.errstate(divide="ignore"):
+                logd = logd + (np.log(w) if weighted else np.where(w > 0, 0.0, -np.inf))
             best = np.argmax(logd, axis=1)
             yield pd.DataFrame({key: pdf[key].to_numpy(), "component": best.astype("int32"),
                                 "log_density": logd[np.arange(len(best)), best]})
@@ -274,3 +299,20 @@ def responsibilities(points: DataFrame, mixture: Mixture, key: str = "point_id",
                                 "resp": resp.ravel()})
 
     return points.select(key, features).mapInPandas(run, f"{key} long, component int, resp double")
+
+
+def memberships(points: DataFrame, mixture: Mixture, key: str = "point_id", features: str = "features") -> DataFrame:
+    """Per row: the most probable ``component``, weights included, and its ``probability``."""
+    params = _broadcast(points.sparkSession, mixture)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        w, means, inv_l, logdet = params.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            resp, _ = _log_posterior(log_densities(_features(pdf, features), means, inv_l, logdet), w)
+            best = np.argmax(resp, axis=1)
+            yield pd.DataFrame({key: pdf[key].to_numpy(), "component": best.astype("int32"),
+                                "probability": resp[np.arange(len(best)), best]})
+
+    return points.select(key, features).mapInPandas(run, f"{key} long, component int, probability double")

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from skarv.learn import gmm, kmeans, logistic, naive_bayes
 from skarv.learn.vectors import valid_labeled, valid_vector
+from skarv.session import scratch_path
 from skarv.sources.models import save_model
 from skarv.sources.tables import read_table
+from skarv.sources.versioned import current_version, read_current, write_version
 
 LABELED_DIM = 16
 POINT_DIM = 68
 K = 6
 KMEANS_ITERATIONS = 10
+EM_ITERATIONS = 10
 TRACE_MAX_STEPS = 20
 
 
@@ -352,6 +355,82 @@ def gmm_log_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(first.n, first.ll, ll_after)], "n long, ll_start double, ll_after double")
 
 
+def gmm_soft_clustering(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each distinct point's most probable component after ten EM iterations, with the probability.
+
+    The mixture of every iteration is a version of the table ``model_dir``; a run that is given
+    the table of an earlier one goes on from it.
+    """
+    pts = points(spark, base_dir).select("point_id", "features").persist()
+    fitted = gmm.fit(pts, start_mixture(spark, base_dir), EM_ITERATIONS, model_dir or scratch_path(spark, "mixture"))
+    pts.unpersist()
+    return gmm.memberships(points(spark, base_dir).dropDuplicates(["point_id"]), fitted)
+
+
+# Stored models -------------------------------------------------------------
+
+def train_models(spark: SparkSession, base_dir: str, model_dir: str) -> None:
+    """Train a mixture, a naive Bayes and a logistic model and store each as tables under ``model_dir``.
+
+    The logistic model is trained by one step from its newest stored weights, so every run
+    takes it further; the others are fitted anew.
+    """
+    def store(table: DataFrame, name: str) -> None:
+        write_version(spark, table.coalesce(1), f"{model_dir}/{name}")
+
+    mixture, _ = gmm.em_step(points(spark, base_dir), start_mixture(spark, base_dir))
+    store(mixture.table(spark), "mixture")
+    bayes = nb_model(spark, base_dir)
+    store(bayes.counts_table(spark), "class_counts")
+    store(bayes.gaussians_table(spark), "gaussians")
+    stored = current_version(spark, f"{model_dir}/logistic")
+    weights = (logistic.weights_from_table(read_current(spark, f"{model_dir}/logistic")) if stored
+               else start_weights(spark, base_dir))
+    found = logistic.likelihood_and_gradient(training_rows(spark, base_dir), weights)
+    store(logistic.weights_table(spark, logistic.step(weights, found.gradient)), "logistic")
+
+
+def score_with_models(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
+    """Predictions of the models stored under ``model_dir`` for every distinct valid point: ``model, point_id, prediction``."""
+    table = lambda name: read_current(spark, f"{model_dir}/{name}")
+    mixture = gmm.score(points(spark, base_dir).dropDuplicates(["point_id"]), gmm.Mixture.from_table(table("mixture")))
+    known = labeled(spark, base_dir).dropDuplicates(["point_id"])
+    bayes = naive_bayes.predict(naive_bayes.GaussianNB.from_tables(table("class_counts"), table("gaussians")), known)
+    weighed = logistic.predict(logistic.weights_from_table(table("logistic")), known)
+    parts = [("mixture", mixture.withColumnRenamed("component", "prediction")), ("naive_bayes", bayes), ("logistic", weighed)]
+    named = [rows.select(F.lit(name).alias("model"), "point_id", "prediction") for name, rows in parts]
+    return named[0].unionByName(named[1]).unionByName(named[2])
+
+
+def saved_model_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Two training runs, the second going on from what the first stored, then a scoring run.
+
+    The models lie under ``<out_dir>/models``; the predictions are written beside them once and
+    returned as written.
+    """
+    out_dir = out_dir or scratch_path(spark, "scoring")
+    for _ in range(2):
+        train_models(spark, base_dir, f"{out_dir}/models")
+    return write_version(spark, score_with_models(spark, base_dir, f"{out_dir}/models"), f"{out_dir}/predictions")
+
+
+def train_centers(spark: SparkSession, base_dir: str, model_dir: str, iterations: int) -> None:
+    """Train k-means on from the centres stored in ``model_dir``, or from the start, and store the new ones."""
+    stored = current_version(spark, model_dir)
+    centers = kmeans.centers_from_table(read_current(spark, model_dir)) if stored else start_centers(spark, base_dir)
+    found = kmeans.lloyd(points(spark, base_dir), centers, iterations)
+    write_version(spark, kmeans.centers_table(spark, found.centers).coalesce(1), model_dir)
+
+
+def kmeans_model_roundtrip(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Nearest stored centre of each distinct point, and the squared distance, after two training runs."""
+    model_dir = model_dir or scratch_path(spark, "centres")
+    for _ in range(2):
+        train_centers(spark, base_dir, model_dir, KMEANS_ITERATIONS // 2)
+    centers = kmeans.centers_from_table(read_current(spark, model_dir))
+    return kmeans.assign(points(spark, base_dir).dropDuplicates(["point_id"]), centers)
+
+
 # Validation ----------------------------------------------------------------
 
 def vector_reasons(df: DataFrame, dim: int, labelled: bool) -> DataFrame:

@@ -75,3 +75,60 @@ def write_labeled(df: DataFrame, path: str) -> None:
     """Write ``y<TAB>x1,...,xd`` lines, replacing the folder's contents."""
     df.select(F.concat_ws("\t", F.col("label").cast("string"), _join_doubles(F.col("features"))).alias("value")) \
         .write.mode("overwrite").text(path)
+
+
+# Loading with a quarantine ---------------------------------------------------
+
+def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line as ``line``; only a line feed ends one, so carriage returns stay visible."""
+    return spark.read.text(paths, lineSep="\n").withColumnRenamed("value", "line")
+
+
+def _numbers(parts: Column, dim: int, what: str) -> Column:
+    """Why these fields aren't ``dim`` numbers, or null if they are."""
+    return (F.when(F.size(parts) != dim, F.lit(f"not {dim} {what}"))
+            .when(F.exists(parts, lambda x: x.try_cast("double").isNull()), F.lit("not a number")))
+
+
+def parsed_points(lines: DataFrame, dim: int) -> DataFrame:
+    """``line, reason, point_id, features`` of ``id,x1,...,xd`` lines; ``reason`` is null for a valid one."""
+    parts = F.split("line", ",", -1)
+    fields = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+    key = parts[0].try_cast("long")
+    return lines.select("line", F.when(key.isNull(), F.lit("no id")).otherwise(_numbers(fields, dim, "values")).alias("reason"),
+                        key.alias("point_id"), F.transform(fields, lambda x: x.try_cast("double")).alias("features"))
+
+
+def parsed_labeled(lines: DataFrame, dim: int) -> DataFrame:
+    """``line, reason, label, features`` of ``y<TAB>x1,...,xd`` lines."""
+    parts = F.split("line", "\t", 2)
+    fields = F.split(F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit("")), ",", -1)
+    label = parts[0].try_cast("int")
+    return lines.select("line", F.when(~F.coalesce(label.isin(0, 1), F.lit(False)), F.lit("label isn't 0 or 1"))
+                        .otherwise(_numbers(fields, dim, "values")).alias("reason"),
+                        label.alias("label"), F.transform(fields, lambda x: x.try_cast("double")).alias("features"))
+
+
+def parsed_vertices(lines: DataFrame) -> DataFrame:
+    """``line, reason, id``: each line is an id, as exact text."""
+    return lines.select("line", F.lit(None).cast("string").alias("reason"), F.col("line").alias("id"))
+
+
+def parsed_edges(lines: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``line, reason, src, dst`` of ``src<TAB>dst`` lines; both ends have to be in ``vertices`` (``id``, distinct)."""
+    parts = F.split("line", "\t", 2)
+    ends = lines.select("line", parts[0].alias("src"), F.try_element_at(parts, F.lit(2)).alias("dst"))
+    for end in ("src", "dst"):
+        ends = ends.join(vertices.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_known")), end, "left")
+    reason = (F.when(F.col("dst").isNull(), F.lit("no tab"))
+              .when(F.col("src_known").isNull() | F.col("dst_known").isNull(), F.lit("unlisted vertex")))
+    return ends.select("line", reason.alias("reason"), "src", "dst")
+
+
+def split_lines(parsed: DataFrame, table_dir: str, rejected_dir: str, distinct: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Write the valid lines as a typed table and the others, with the reason, as a quarantine; both as read again."""
+    spark = parsed.sparkSession
+    rows = parsed.where("reason is null").drop("line", "reason")
+    (rows.distinct() if distinct else rows).write.parquet(table_dir)
+    parsed.where("reason is not null").select("line", "reason").write.parquet(rejected_dir)
+    return spark.read.parquet(table_dir), spark.read.parquet(rejected_dir)
