@@ -1,13 +1,13 @@
 WITH
 points_lines AS (
     SELECT features IS NOT NULL AND len(features) = 68
-               AND len(list_filter(features, x -> x IS NULL)) = 0 AS valid,
+               AND len(list_filter(features, lambda x: x IS NULL)) = 0 AS valid,
            features
     FROM points
 ),
 labeled_lines AS (
     SELECT label IN (0, 1) AND features IS NOT NULL AND len(features) = 16
-               AND len(list_filter(features, x -> x IS NULL)) = 0 AS valid,
+               AND len(list_filter(features, lambda x: x IS NULL)) = 0 AS valid,
            features
     FROM labeled_points
 ),
