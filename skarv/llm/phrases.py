@@ -11,10 +11,11 @@ where in which text a frequent phrase of that length stands, sorted by place.
    groups leaves the next relation, which is stored, and so on.
 
 A text is never split between tasks, so sorted relations join where they lie and
-only counts are shuffled, added up within each task before.  The semi-join uses
-a sketch of fixed size; it may let a rare phrase pass but never drops a frequent
-one, and whatever grows out of a rare phrase is rare too and fails the next
-count.
+only counts are shuffled, added up within each task before.  Most phrases are rare,
+so they are first counted by a 64-bit name alone; what stands behind a name, its text
+or its parts, is only shuffled for names that are frequent.  These are passed on as
+a sketch of fixed size, which may let a rare phrase pass but never drops a frequent
+one; the exact count that follows drops it.
 
 A phrase's score compares how often its parts would meet by chance: with the
 counts ``a`` of the phrase, ``l`` and ``r`` of the parts of a cut and ``n`` of all
@@ -44,6 +45,7 @@ from skarv.session import Materialized
 LEAST_COUNT = 100
 LONGEST = 5
 SALTS = 64
+HELD_TEXTS = 1000
 
 _ENDS_PIECE = np.zeros(256, dtype=bool)
 _ENDS_PIECE[[*b".,;:!?\n\v\f\r"]] = True
@@ -82,15 +84,17 @@ def _batch_words(batch: pa.RecordBatch) -> Iterator[tuple[int, Words]]:
         yield row, Words(data, bounds, languages[row: row + len(bounds) - 1])
 
 
+def _added_up(keys: np.ndarray) -> pa.RecordBatch:
+    """``id, n``: how often each key occurs."""
+    key, n = np.unique(keys, return_counts=True)
+    return pa.RecordBatch.from_pydict({"id": pa.array(key.view(np.int64)), "n": pa.array(n)})
+
+
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``lang, phrase, id, n``: the distinct words of each slice of texts."""
+    """``id, n``: the distinct words of each slice of texts, by name."""
     for batch in batches:
-        for row, found in _batch_words(batch):
-            key, at, n = np.unique(found.key, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_pydict({
-                "lang": batch.column("lang").take(pa.array(row + found.text[at])),
-                "phrase": substrings(found.data, found.start[at], found.end[at]).cast(pa.string()),
-                "id": pa.array(key.view(np.int64)), "n": pa.array(n)})
+        for _, found in _batch_words(batch):
+            yield _added_up(found.key)
 
 
 def _occurrences(place: np.ndarray, phrase: np.ndarray, text: np.ndarray, texts: int) -> pa.RecordBatch:
@@ -113,32 +117,74 @@ def adjacent(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return place[at], phrases[at], phrases[at + 1], text[at]
 
 
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of ``HELD_TEXTS`` texts at a time, to bound what a task holds in arrays."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, HELD_TEXTS):
+            yield batch.slice(at, HELD_TEXTS)
+
+
 def joined_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The name of the phrase that starts with one phrase and ends with the other."""
     return mix64(first * np.uint64(3) + mix64(second))
 
 
 def count_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``id, first, second, n``: the distinct joined phrases of each batch of occurrences."""
-    for batch in batches:
+    """``id, n``: the distinct joined phrases of some texts at a time, by name."""
+    for batch in _held(batches):
         _, first, second, _ = adjacent(batch)
-        key = joined_key(first, second)
-        order = np.argsort(key)
-        key, first, second = key[order], first[order], second[order]
-        # Pairs that share a name by chance are still counted apart.
-        new = np.ones(len(key), dtype=bool)
-        new[1:] = (key[1:] != key[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])
-        at = np.flatnonzero(new)
-        yield pa.RecordBatch.from_pydict({
-            **{name: pa.array(values[at].view(np.int64)) for name, values in
-               (("id", key), ("first", first), ("second", second))},
-            "n": pa.array(np.diff(np.r_[at, len(key)]))})
+        yield _added_up(joined_key(first, second))
+
 
+def _frequent(counts: DataFrame, least: int):
+    """A broadcast sketch, of a fixed size, that passes all ids counted ``least`` times and few others."""
+    ids = counts.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("id")
+    return ids.sparkSession.sparkContext.broadcast(
+        repeated_keys(ids, lambda batch: [members(batch.column(0))], cells_log2=27))
 
-def _frequent_ids(frequent: DataFrame):
-    """A broadcast sketch, of a fixed size, that passes all ids of ``frequent`` and few others."""
-    return frequent.sparkSession.sparkContext.broadcast(repeated_keys(
-        frequent.select("id"), lambda batch: [members(batch.column(0))], cells_log2=27))
+
+def _named_words(frequent) -> object:
+    """``lang, phrase, id, n`` of the frequent words of each slice, and a row without phrase for all its words."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, found in _batch_words(batch):
+                known = np.flatnonzero(frequent.value.repeated(found.key))
+                key, at, n = np.unique(found.key[known], return_index=True, return_counts=True)
+                at = known[at]
+                yield pa.RecordBatch.from_pydict({
+                    "lang": batch.column("lang").take(pa.array(row + found.text[at])),
+                    "phrase": substrings(found.data, found.start[at], found.end[at]).cast(pa.string()),
+                    "id": pa.array(key.view(np.int64)), "n": pa.array(n)})
+                texts = len(found.first) - 1
+                yield pa.RecordBatch.from_pydict({
+                    "lang": batch.column("lang").slice(row, texts), "phrase": pa.nulls(texts, pa.string()),
+                    "id": pa.nulls(texts, pa.int64()), "n": pa.array(np.diff(found.first))})
+
+    return name
+
+
+def _joined_parts(frequent) -> object:
+    """``id, first, second, n`` of the frequent joined phrases of some texts at a time."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _held(batches):
+            _, first, second, _ = adjacent(batch)
+            key = joined_key(first, second)
+            known = frequent.value.repeated(key)
+            key, first, second = key[known], first[known], second[known]
+            order = np.argsort(key, kind="stable")
+            key, first, second = key[order], first[order], second[order]
+            # Pairs that share a name by chance are still counted apart.
+            new = np.ones(len(key), dtype=bool)
+            new[1:] = (key[1:] != key[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+            at = np.flatnonzero(new)
+            yield pa.RecordBatch.from_pydict({
+                **{name: pa.array(values[at].view(np.int64)) for name, values in
+                   (("id", key), ("first", first), ("second", second))},
+                "n": pa.array(np.diff(np.r_[at, len(key)]))})
+
+    return parts
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST_COUNT,
@@ -153,14 +199,14 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     scratch = Materialized(docs.sparkSession, "phrases", keep=1 << 30)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).alias("text"))
-    counted = scratch.write(texts.mapInArrow(count_words, "lang string, phrase string, id long, n long")
+    wanted = _frequent(texts.mapInArrow(count_words, "id long, n long"), least)
+    counted = scratch.write(texts.mapInArrow(_named_words(wanted), "lang string, phrase string, id long, n long")
                             .groupBy("lang", "phrase").agg(F.first("id").alias("id"), F.sum("n").alias("n")))
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("words"))
+    totals = counted.where("phrase is null").select("lang", F.col("n").alias("words"))
     none = F.array().cast("array<bigint>")
-    levels = [scratch.write(counted.where(F.col("n") >= least).select(
+    levels = [scratch.write(counted.where(F.col("phrase").isNotNull() & (F.col("n") >= least)).select(
         "id", "lang", "phrase", "n", none.alias("left"), none.alias("right"),
         F.lit(None).cast("long").alias("first"), F.lit(None).cast("long").alias("second")))]
-    wanted = _frequent_ids(levels[0])
 
     def known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +217,8 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     relation = "place array<int>, phrase array<long>"
     held = scratch.write(texts.mapInArrow(known_words, relation))
     for length in range(2, longest + 1):
-        counts = (held.mapInArrow(count_joined, "id long, first long, second long, n long")
+        common = _frequent(held.mapInArrow(count_joined, "id long, n long"), least)
+        counts = (held.mapInArrow(_joined_parts(common), "id long, first long, second long, n long")
                   .groupBy("id", "first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
         before, after = levels[-1].alias("before"), levels[-1].alias("after")
         levels.append(scratch.write(
@@ -180,7 +227,7 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
                         "own.n", "concat(before.left, array(before.n)) left", "concat(array(after.n), after.right) right",
                         "own.first", "own.second")))
         if length < longest:
-            held = scratch.write(held.mapInArrow(_semi_join(_frequent_ids(levels[-1])), relation))
+            held = scratch.write(held.mapInArrow(_semi_join(common), relation))
 
     every = levels[0]
     for level in levels[1:]:
@@ -195,7 +242,7 @@ def _semi_join(frequent) -> object:
     """Joined occurrences of frequent phrases alone."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _held(batches):
             place, first, second, text = adjacent(batch)
             key = joined_key(first, second)
             known = frequent.value.repeated(key)
