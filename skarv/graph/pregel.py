@@ -12,8 +12,8 @@ A vertex program is three column callbacks and a combiner:
 
 Superstep 0 runs on every vertex; afterwards a vertex is active when a
 message changed its value, otherwise it has voted to halt.  The run ends
-when no message is sent.  Only active vertices are
-joined with the edges, so late supersteps touch only the frontier.  The
+when no message is sent.  The edges are placed once by source and stay there;
+only active vertices send to them, so late supersteps touch only the frontier.  The
 state and the combined messages are written to the shared folder every
 superstep, which cuts the lineage, lets a run survive lost executors and
 lets the per-step counts read small columnar files.
@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skarv.graph.model import Graph
-from skarv.session import Materialized
+from skarv.graph.program import delivered, place_edges
+from skarv.session import BucketedTables, Materialized
 
 
 def aggregate_messages(senders: DataFrame, edges: DataFrame, send: Callable[[Column], Column],
@@ -70,10 +71,10 @@ def pregel(graph: Graph, initial: Column, send: Callable[[Column], Column],
     """
     aggs = aggregators or {}
     spark = graph.vertices.sparkSession
-    fixed = Materialized(spark, "pregel-graph")
+    placed = BucketedTables(spark, "pregel-graph")
     states = Materialized(spark, "pregel-state")
     messages = Materialized(spark, "pregel-messages", keep=1)
-    edges = fixed.write(graph.edges.select("src", "dst"))
+    edges, hubs = place_edges(placed, Graph(graph.vertices, Materialized(spark, "pregel-edges").write(graph.edges)))
 
     def write_state(df: DataFrame) -> tuple[DataFrame, dict]:
         seen = Observation()
@@ -86,9 +87,11 @@ def pregel(graph: Graph, initial: Column, send: Callable[[Column], Column],
     steps: list[Superstep] = []
     computing = None
     for step in count():
-        senders = state.where(F.col("active")).select("id", "value")
+        senders = state.where("active").select(F.col("id").alias("src"), send(F.col("value")).alias("message"))
+        sent_now = delivered(senders.where("message is not null"), edges, hubs).groupBy("id").agg(
+            merge(F.col("message")).alias("msg"), F.count(F.lit(1)).alias("messages"))
         seen = Observation()
-        msgs = messages.write(aggregate_messages(senders, edges, send, merge).observe(
+        msgs = messages.write(sent_now.observe(
             seen, F.coalesce(F.sum("messages"), F.lit(0)).alias("sent"), F.count(F.lit(1)).alias("receivers")))
         sent = seen.get
         steps.append(Superstep(step, int(info["_all"] if computing is None else computing),
@@ -97,8 +100,7 @@ def pregel(graph: Graph, initial: Column, send: Callable[[Column], Column],
             break
         if step == max_steps:
             raise RuntimeError(f"messages are still being sent after {max_steps} supersteps")
-        received = msgs.select(F.col("dst").alias("id"), "msg")
-        joined = state.join(received, "id", "left")
+        joined = state.join(msgs.select("id", "msg"), "id", "left")
         new_value = (F.when(F.col("msg").isNotNull(), update(F.col("value"), F.col("msg")))
                      .otherwise(F.col("value")))
         changed = F.col("msg").isNotNull() & ~new_value.eqNullSafe(F.col("value"))

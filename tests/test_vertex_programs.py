@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import tables
 from skarv.graph import algorithms
 from skarv.graph.model import Graph
-from skarv.graph.program import VertexProgram, place_edges, received, run_program
+from skarv.graph.program import VertexProgram, delivered, place_edges, received, run_program
 from skarv.plans import graphs
 from skarv.session import BucketedTables
 
@@ -90,19 +90,21 @@ def test_halted_vertices_are_woken_by_messages(spark):
         run_program(chain, program, max_steps=2)
 
 
-def test_edges_are_not_shuffled(spark, small):
+@pytest.mark.parametrize("slot_edges", [1_000_000, 7])
+def test_edges_are_not_shuffled(spark, small, slot_edges):
     """Only the senders' messages and what vertices receive move."""
     held = BucketedTables(spark, "test-edges", keep=2)
-    edges, _ = place_edges(held, small)
-    senders = small.vertices.select(F.col("id").alias("src"), F.explode(F.array(F.length("id") - 1)).alias("slot"),
-                                    F.lit(1).alias("message"))
+    edges, hubs = place_edges(held, small, slot_edges)
+    senders = small.vertices.select(F.col("id").alias("src"), F.lit(1).alias("message"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = received(senders, edges, F.sum)._jdf.queryExecution().executedPlan().toString()
+        plan = received(delivered(senders, edges, hubs), F.sum)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
-    assert sorted(exchanges) == ["id", "src"] and "Bucketed: true" in plan
-    above_scan = plan[:plan.index("FileScan")].splitlines()[-4:]
-    assert not any("Exchange" in line for line in above_scan)
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "dst#" in line)
+    join = max(i for i in range(scan) if "Join" in lines[i])
+    assert "Bucketed: true" in lines[scan]
+    assert not any("Exchange" in line for line in lines[join:scan])
+    assert re.search(r"Exchange hashpartitioning\(id#", plan)
     held.close()
