@@ -120,7 +120,10 @@ def _top(queries: tuple[np.ndarray, np.ndarray], rows: tuple[np.ndarray, np.ndar
 
 def search(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
            k: int = 5) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest rows."""
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest rows.
+
+    Rows with the same id and vector count once.
+    """
     spark = vectors.sparkSession
     scratch = Materialized(spark, "nearest", keep=1 << 30)
     rows = same_length(vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()), vector_col).select(
@@ -138,7 +141,7 @@ def search(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_
         return pa.ListArray.from_arrays(pa.array(np.arange(len(order) + 1, dtype=np.int32) * order.shape[1]),
                                         pa.array(order.ravel()))
 
-    routed = scratch.write(rows.withColumn("parts", parts("vector")))
+    routed = scratch.write(rows.distinct().withColumn("parts", parts("vector")))
     # Of equal vectors only the smallest ids can be among the nearest k, besides the query's own.
     same = Window.partitionBy(F.xxhash64("vector"), F.hash("vector")).orderBy("id")
     indexed = scratch.write(routed.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)

@@ -255,3 +255,11 @@ def test_labelled_documents_are_sampled_by_id(spark):
     assert 400 < toxicity.labelled_sample(docs, labels, most=500).count() < 600
     unlearnt = toxicity.train(docs.limit(0).join(labels, "doc_id"))
     assert all(row.score < 1e-9 for row in toxicity.score(docs.limit(2), unlearnt).collect())
+
+
+def test_repeated_rows_leave_a_query_different_neighbours(spark):
+    points = np.random.default_rng(6).normal(size=(200, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    often = frame.unionByName(frame.where("vec_id < 50")).unionByName(frame.where("vec_id < 50"))
+    once = nearest.search(frame, F.col("vec_id") < 20).collect()
+    assert len(once) == 100 and sorted(nearest.search(often, F.col("vec_id") < 20).collect()) == sorted(once)
