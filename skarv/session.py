@@ -129,12 +129,13 @@ class BucketedTables(Materialized):
             self._drop()
 
 
-def release_scratch() -> None:
-    """Delete the intermediate tables that this process has made so far.
+def release_scratch(kept: int = 0) -> None:
+    """Delete the intermediate tables that this process has made so far, but for the first ``kept`` sets.
 
-    Call it once the results of earlier jobs have been written or collected.
+    Call it once the results of earlier jobs have been written or collected.  A job that only
+    cleans up behind itself keeps the ``len(Materialized.open)`` sets that it found.
     """
-    while Materialized.open:
+    while len(Materialized.open) > kept:
         Materialized.open.pop().close()
 
 
