@@ -7,9 +7,12 @@ pairs two documents and moves words from one to the other, in a random
 direction whose odds keep each expectation, until one of them has a whole
 number of copies; the other one meets the next document.  No pair changes the
 sum, so a bucket of documents ends with one fractional document per source.
-These residuals are paired again along a reduction tree, until one is left per
-source, which a coin decides: a source misses its target by less than one
-document.
+These residuals are paired again along a reduction tree.
+
+A few documents of every size are held back from pairing until the root of the
+tree.  There they are taken from the largest down as long as they fit into what
+is still due, so a source misses its target by less than the smallest document
+that was left out, not by a large one.
 
 Targets share all words by weight; none exceeds ``MOST_COPIES`` times its
 source's words, and what is cut off is shared again among the rest by weight.
@@ -22,6 +25,8 @@ machines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -34,6 +39,8 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 BUCKET_ROWS = 20_000
 FAN_IN = 50
+#: Documents of a source and a power of two of words that each bucket holds back.
+HELD_BACK = 4
 
 _RESIDUAL = "source string, bucket long, row_key long, row_check int, words long, share double, up boolean"
 
@@ -86,14 +93,36 @@ def round_in_pairs(words: np.ndarray, share: np.ndarray, luck: np.ndarray) -> np
     return np.array(share)
 
 
-def _round(rows: pd.DataFrame) -> pd.DataFrame:
+def take_what_fits(words: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Whole documents, largest first, whose words come near those that the shares stand for."""
+    due, taken = float(words @ share), np.zeros(len(words))
+    for i in np.argsort(-words, kind="stable"):
+        if words[i] <= due + 1e-6:
+            taken[i], due = 1, due - words[i]
+    left = np.flatnonzero(taken == 0)
+    if len(left):
+        least = left[words[left].argmin()]
+        taken[least] = words[least] < 2 * due
+    return taken
+
+
+def _rounding(root: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Round each source's rows of a bucket; the order and the luck follow from the rows alone."""
-    rows = rows.sort_values(["source", "words", "row_key", "row_check"], na_position="last", ignore_index=True)
-    luck = mix64(rows["row_key"].to_numpy(np.int64).view(np.uint64) + np.uint64(1)) / 2.0 ** 64
-    share = rows["share"].to_numpy(float).copy()
-    for at in rows.groupby("source", dropna=False, sort=False).indices.values():
-        share[at] = round_in_pairs(rows["words"].to_numpy()[at], share[at], luck[at])
-    return rows.assign(share=share, up=share == 1)
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["source", "words", "row_key", "row_check"], na_position="last", ignore_index=True)
+        luck = mix64(rows["row_key"].to_numpy(np.int64).view(np.uint64) + np.uint64(1)) / 2.0 ** 64
+        words, share = rows["words"].to_numpy(), rows["share"].to_numpy(float).copy()
+        size = np.frexp(words.astype(float))[1]
+        held = rows.groupby(["source", size], dropna=False, sort=False).cumcount().to_numpy() < HELD_BACK
+        for at in rows.groupby("source", dropna=False, sort=False).indices.values():
+            free = at[~held[at]]
+            share[free] = round_in_pairs(words[free], share[free], luck[free])
+            if root:
+                open_ = at[(share[at] > 0) & (share[at] < 1)]
+                share[open_] = take_what_fits(words[open_], share[open_])
+        return rows.assign(share=share, up=share == 1)
+
+    return run
 
 
 def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -124,12 +153,10 @@ def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
         (F.col("rate") - F.floor("rate")).alias("share"), F.lit(False).alias("up"))
     decided = []
     while True:
-        rounded = scratch.write(open_.groupBy("bucket").applyInPandas(_round, _RESIDUAL))
+        rounded = scratch.write(open_.groupBy("bucket").applyInPandas(_rounding(buckets <= 1), _RESIDUAL))
+        decided.append(rounded.where("up"))
         if buckets <= 1:
-            last = F.pmod(F.xxhash64("row_key", F.lit(7)), F.lit(1 << 30)) / float(1 << 30)
-            decided.append(rounded.where((F.col("share") > 0) & (last < F.col("share"))))
             break
-        decided.append(rounded.where("up"))
         buckets = -(-buckets // FAN_IN)
         open_ = rounded.where("share > 0 and share < 1").withColumn("bucket", F.pmod("bucket", F.lit(buckets)))
     extra = decided[0]

@@ -6,16 +6,18 @@ leading principal dimensions and cut into a sequence of blocks.  Intervals of
 the sequence are joined recursively: two intervals whose bounding boxes lie
 further apart than epsilon can't hold a link and are skipped, others are cut
 into ``FAN_OUT`` parts each.  Pairs of blocks that are left are compared with a
-matrix product in double precision.
+matrix product in double precision.  They are dealt into square tiles, so that a
+block travels once per tile of its row and not once per pair.
 
-Equal vectors are joined once and counted by their number.  A pair of blocks
-returns a count per vector and a spanning tree, never its links.  Embeddings
+Equal vectors are joined once and counted by their number.  A tile returns a
+count per vector and spanning trees, never its links.  Embeddings
 without structure along their leading dimensions leave little to skip, and the
 join then compares nearly all blocks.
 
 Defined results: vectors that are null or zero, or hold a null or non-finite
-component, or differ in length from most, link with nothing; rows without an id
-take part but name no component; an empty table gives an empty result.
+component, link with nothing; vectors of different lengths don't link, and each
+length is joined by itself; rows without an id take part but name no component;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,13 +32,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skarv.graph.components import connected_nodes
-from skarv.llm.vectors import matrix, same_length, sample, unit, usable
+from skarv.llm.vectors import matrix, sample, unit, usable
 from skarv.session import Materialized
 
 BLOCK_VECTORS = 2048
 FAN_OUT = 8
 GRID_DIMENSIONS = 8
 FIT_VECTORS = 4096
+TILE_BLOCKS = 4
+#: Long vectors get smaller tiles: a side holds at most this much, or one block.
+TILE_BYTES = 1 << 24
+
+_LINKS = "node long, links long, other long"
 
 
 def _trees(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,21 +85,12 @@ def _near(blocks: DataFrame, count: int, epsilon: float, scratch: Materialized)
     return pairs
 
 
-def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                    cosine: float = 0.95) -> DataFrame:
-    """One row per input row: its id, ``n_links``, ``component_id`` and ``kept``."""
-    spark = vectors.sparkSession
-    scratch = Materialized(spark, "vector-join", keep=1 << 30)
-    keys = [F.xxhash64("vector").alias("node"), F.hash("vector").alias("check")]
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    fit = same_length(rows.where(usable(F.col("vector"))), "vector")
-    distinct = scratch.write(fit.select("vector", "id", *keys).groupBy("node", "check").agg(
-        F.first("vector").alias("vector"), F.count("*").alias("copies")))
-
-    some = sample(distinct, "vector", FIT_VECTORS)
+def _links(alike: DataFrame, count: int, length: int, cosine: float, scratch: Materialized) -> DataFrame:
+    """Links per vector, and edges that connect what the links connect, among ``count`` different vectors of one length."""
+    some = sample(alike, "vector", FIT_VECTORS)
     epsilon = float(np.sqrt(2 - 2 * cosine))
     # Any directions give right bounds; the principal ones of a sample cut best.
-    basis = np.linalg.svd(some - some.mean(axis=0), full_matrices=False)[2][:GRID_DIMENSIONS].T if len(some) else None
+    basis = np.linalg.svd(some - some.mean(axis=0), full_matrices=False)[2][:GRID_DIMENSIONS].T
 
     @F.arrow_udf("array<int>")
     def cells(column: pa.Array) -> pa.Array:
@@ -127,43 +125,63 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         if size:
             yield flush(pa.Table.from_batches(held))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                a, b = ([np.frombuffer(batch.column(f"{side}_{c}")[row].as_buffer(), kind) for c, kind in (
-                    ("nodes", np.int64), ("copies", np.int64), ("units", np.float64))] for side in "ab")
-                links = a[2].reshape(len(a[0]), -1) @ b[2].reshape(len(b[0]), -1).T >= cosine
-                same = batch.column("a")[row] == batch.column("b")[row]
-                if same:
-                    np.fill_diagonal(links, False)
-                one, two = _trees(links)
-                counts = [(a[0], links @ b[1])] + ([] if same else [(b[0], a[1] @ links)])
-                node = np.concatenate([n[c > 0] for n, c in counts] + [a[0][one]])
-                total = np.concatenate([c[c > 0] for _, c in counts] + [np.zeros(len(one), np.int64)])
-                other = np.r_[np.zeros(len(node) - len(two), np.int64), b[0][two]]
-                yield pa.RecordBatch.from_pydict({
-                    "node": pa.array(node), "links": pa.array(total), "other": pa.array(
-                        other, mask=np.arange(len(node)) < len(node) - len(two))})
-
-    if basis is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    count = -(-distinct.count() // BLOCK_VECTORS)
+    def compare(pairs: pa.Table, held: pa.Table) -> pa.Table:
+        blocks = {number: [np.frombuffer(held.column(c)[row].as_buffer(), kind) for c, kind in (
+            ("nodes", np.int64), ("copies", np.int64), ("units", np.float64))]
+            for row, number in enumerate(held.column("block").to_pylist())}
+        totals = {number: np.zeros(len(b[0]), np.int64) for number, b in blocks.items()}
+        trees = []
+        for one, two in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
+            a, b = blocks[one], blocks[two]
+            links = a[2].reshape(len(a[0]), -1) @ b[2].reshape(len(b[0]), -1).T >= cosine
+            if one == two:
+                np.fill_diagonal(links, False)
+            else:
+                totals[two] += a[1] @ links
+            totals[one] += links @ b[1]
+            rows, columns = _trees(links)
+            trees.append((a[0][rows], b[0][columns]))
+        node = np.concatenate([blocks[n][0][t > 0] for n, t in totals.items()] + [t[0] for t in trees])
+        total = np.concatenate([t[t > 0] for t in totals.values()])
+        edges = len(node) - len(total)
+        other = np.concatenate([np.zeros(len(total), np.int64)] + [t[1] for t in trees])
+        return pa.table({"node": pa.array(node), "links": pa.array(np.r_[total, np.zeros(edges, np.int64)]),
+                         "other": pa.array(other, mask=np.arange(len(node)) < len(total))})
+
     sides = ", ".join(f"low{d} double, high{d} double" for d in range(GRID_DIMENSIONS))
     blocks = scratch.write(
-        distinct.withColumn("cells", cells("vector")).repartitionByRange(-(-count // 4), "cells", "node")
+        alike.withColumn("cells", cells("vector")).repartitionByRange(-(-count // (4 * BLOCK_VECTORS)), "cells", "node")
         .sortWithinPartitions("cells", "node").drop("cells").mapInArrow(
             block, f"block long, nodes binary, copies binary, units binary, {sides}"))
     # Blocks are numbered through; one number per partition reaches the driver.
-    sizes = {r[0]: r[1] for r in blocks.groupBy(F.expr("block >> 32")).count().collect()}
-    starts = dict(zip(sorted(sizes), np.cumsum([0, *(sizes[k] for k in sorted(sizes))]).tolist()))
-    first = F.create_map(*[F.lit(x) for item in starts.items() for x in item])
-    blocks = blocks.withColumn("block", first[F.expr("block >> 32")] + F.expr("block & 4294967295"))
-    pairs = _near(blocks, sum(sizes.values()), epsilon, scratch)
-    one, two = (blocks.select(F.col("block").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in (
-        "nodes", "copies", "units"))) for side in "ab")
-    found = scratch.write(pairs.join(one, "a").join(two, "b").mapInArrow(
-        compare, "node long, links long, other long"))
+    sizes = sorted((r[0], r[1]) for r in blocks.groupBy(F.expr("block >> 32")).count().collect())
+    starts = alike.sparkSession.createDataFrame(
+        [(part, sum(n for _, n in sizes[:i])) for i, (part, _) in enumerate(sizes)], "part long, start long")
+    blocks = scratch.write(blocks.join(starts, F.expr("block >> 32") == F.col("part")).withColumn(
+        "block", F.col("start") + F.expr("block & 4294967295")).drop("part", "start"))
+    side = max(1, min(TILE_BLOCKS, TILE_BYTES // (8 * length * BLOCK_VECTORS)))
+    pairs = _near(blocks, sum(n for _, n in sizes), epsilon, scratch).select(
+        "a", "b", F.expr(f"a div {side}").alias("row"), F.expr(f"b div {side}").alias("column"))
+    tiles = pairs.select("row", "column", F.explode(F.array("a", "b")).alias("block")).distinct().join(
+        blocks.select("block", "nodes", "copies", "units"), "block").withColumnsRenamed({"row": "down", "column": "across"})
+    return scratch.write(pairs.groupBy("row", "column").cogroup(tiles.groupBy("down", "across")).applyInArrow(
+        compare, _LINKS))
+
+
+def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
+                    cosine: float = 0.95) -> DataFrame:
+    """One row per input row: its id, ``n_links``, ``component_id`` and ``kept``."""
+    spark = vectors.sparkSession
+    scratch = Materialized(spark, "vector-join", keep=1 << 30)
+    keys = [F.xxhash64("vector").alias("node"), F.hash("vector").alias("check")]
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
+    distinct = scratch.write(rows.where(usable(F.col("vector"))).select("vector", *keys).groupBy("node", "check").agg(
+        F.first("vector").alias("vector"), F.count("*").alias("copies")).withColumn("length", F.size("vector")))
+    found = spark.createDataFrame([], _LINKS)
+    for length, count in sorted(distinct.groupBy("length").count().collect()):
+        if count > 1:
+            alike = distinct.where(F.col("length") == length).drop("length")
+            found = found.unionByName(_links(alike, count, length, cosine, scratch))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_nodes(found.where("other is not null").select(

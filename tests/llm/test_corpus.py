@@ -128,6 +128,18 @@ def test_mixing_nears_its_targets_and_repeats(docs):
         mixing.targets({None: 10, "b": 100, "a": 10}).values()) == pytest.approx(120)
 
 
+@pytest.mark.parametrize("bucket", [50, 20_000])
+def test_small_sources_come_near_their_targets(spark, monkeypatch, bucket):
+    """Made-up texts, most of them short and some very long."""
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", bucket)
+    rng = np.random.default_rng(3)
+    sizes = np.minimum(rng.lognormal(3.5, 1.3, 400).astype(int) + 1, 5000)
+    rows = [(i, "w " * int(n), "abcd"[min(3, i % 9)]) for i, n in enumerate(sizes)]
+    got = mixing.copies(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for r in got.groupBy("source", "target").agg(F.sum(F.expr("words * copies")).alias("taken")).collect():
+        assert abs(r.taken - r.target) <= 0.005 * r.target
+
+
 def test_pairs_keep_the_sum_of_words():
     rng = np.random.default_rng(2)
     size, share = rng.integers(1, 900, 500), rng.random(500)
@@ -187,6 +199,26 @@ def test_vectors_against_all_pairs(spark):
     assert len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(best)
 
 
+def test_every_length_of_vectors_is_joined_over_many_tiles(spark, monkeypatch):
+    """Made-up vectors of two lengths; blocks of 16 give several tiles."""
+    monkeypatch.setattr(vector_join, "BLOCK_VECTORS", 16)
+    rng = np.random.default_rng(8)
+    want, rows = {}, []
+    for first, size, length in ((0, 300, 6), (1000, 90, 3)):
+        some = rng.normal(size=(size, length))
+        some[size // 2:] = some[: size - size // 2] + rng.normal(size=(size - size // 2, length)) * 0.2
+        unit = some / np.linalg.norm(some, axis=1, keepdims=True)
+        near = unit @ unit.T >= 0.95
+        label = np.arange(size)
+        for _ in range(size):
+            label = np.where(near, label, size).min(axis=1)
+        rows += [(first + i, v.tolist()) for i, v in enumerate(some)]
+        want |= {first + i: (int(near[i].sum()) - 1, first + int(label[i]), label[i] == i) for i in range(size)}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_join.similar_vectors(table).collect()}
+    assert got == want
+
+
 def test_copies_of_a_vector_leave_other_queries_their_neighbours(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(1500, 8))
