@@ -88,9 +88,11 @@ def repeated_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[
         blocks: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts = blocks.setdefault(block, np.zeros(BLOCK, dtype=np.uint8))
-                seen = np.bincount(np.frombuffer(cells.as_buffer(), "<u2"), minlength=BLOCK)
-                np.minimum(counts + seen, 2, out=counts, casting="unsafe")
+                if block not in blocks:
+                    blocks[block] = np.zeros(BLOCK, dtype=np.uint8)
+                counts, own = blocks[block], np.frombuffer(cells.as_buffer(), "<u2")
+                counts[own] = np.minimum(counts[own] + 1, 2)
+                counts[own[1:][own[1:] == own[:-1]]] = 2  # sorted, so equal cells are neighbours
         for block, counts in blocks.items():
             if (counts == 2).any():
                 yield pa.RecordBatch.from_pydict({
