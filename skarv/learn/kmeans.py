@@ -15,11 +15,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skarv.sources.models import KMEANS_SCHEMA
 
+SEED_ROUNDS = 4
+
 
 def _nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the nearest centre (first on ties) and its squared distance, per row."""
@@ -159,6 +161,75 @@ def lloyd(points: DataFrame, start: list[list[float]], iterations: int = 10,
         cached.unpersist()
 
 
+def nearest_center(features: Column, centers: list[list[float]]) -> Column:
+    """Number of the nearest centre, from 1; ties to the smaller number."""
+    return F.array_min(F.array(*(F.struct(
+        sum((features[i] - v) * (features[i] - v) for i, v in enumerate(c)).alias("distance"),
+        F.lit(number).alias("cluster")) for number, c in enumerate(centers, 1))))["cluster"]
+
+
+def _vectors_of(points: DataFrame, found: DataFrame, key: str, features: str) -> list[list[float]]:
+    """The vectors of a few rows, given by their keys."""
+    keys = [r[key] for r in found.select(key).collect()]
+    return sorted({tuple(r[features]) for r in points.where(F.col(key).isin(keys)).select(features).collect()})
+
+
+def spread_centers(points: DataFrame, k: int, seed: int = 42, key: str = "point_id",
+                   features: str = "features") -> list[list[float]]:
+    """k starting centres far apart, by parallel k-means++; fewer if there are fewer different vectors.
+
+    Each round draws 2k more candidates, with odds that follow their squared distance from
+    those found so far.  The candidates, weighted by the rows nearest to them, are then thinned
+    out to k in the same manner.
+    """
+    luck = lambda step: -F.log((F.pmod(F.xxhash64(key, F.lit(seed + step)), F.lit(1 << 40)) + 1) / float(1 << 40))
+    found = _vectors_of(points, points.orderBy(luck(0), key).limit(1), key, features)
+    step = 0
+    while found and (step < SEED_ROUNDS or len(found) < k):
+        step += 1
+        far = assign(points, found, key, features).where("distance > 0")
+        # The least of exponential waiting times is a draw by weight, without replacement.
+        new = _vectors_of(points, far.orderBy(luck(step) / F.col("distance"), key).limit(2 * k), key, features)
+        if not new:
+            break
+        found = [*found, *new]
+    if not found:
+        return []
+    pool = np.array(found)
+    weight = np.array([n for _, n in sorted(assignment_pass(points, found, pool.shape[1], features).counts.items())])
+    rng, start = np.random.default_rng(seed), [int(weight.argmax())]
+    while len(start) < min(k, len(pool)):
+        odds = weight * _nearest(pool, pool[start])[1]
+        start.append(int(rng.choice(len(pool), p=odds / odds.sum())))
+    return pool[start].tolist()
+
+
+def _moving(points: DataFrame, old: list[list[float]], new: list[list[float]], features: str) -> float:
+    """Share of rows whose nearest centre has another number among ``new`` than among ``old``."""
+    at = F.col(features)
+    return points.agg(F.avg((nearest_center(at, old) != nearest_center(at, new)).cast("double"))).first()[0]
+
+
+def settled(points: DataFrame, centers: list[list[float]], key: str = "point_id", features: str = "features",
+            moving: float = 0.008) -> list[list[float]]:
+    """Lloyd's iterations until at most this share of rows is nearer to another cluster's mean than to its own.
+
+    A cluster without rows starts again at the row furthest from its centre.  Centres are
+    rounded to nine decimals, so that the order of sums doesn't decide between rows.
+    """
+    while centers:
+        result = assignment_pass(points, centers, len(centers[0]), features)
+        new = [[round(v, 9) for v in c] for c in update(centers, result)]
+        if result.nonempty < len(centers):
+            empty = next(i for i in range(len(centers)) if not result.counts[i + 1])
+            far = assign(points, centers, key, features).where("distance > 0").orderBy(F.desc("distance"), key).limit(1)
+            new[empty] = list(_vectors_of(points, far, key, features)[0])
+        elif _moving(points, centers, new, features) <= moving:
+            break
+        centers = new
+    return centers
+
+
 def centers_table(spark: SparkSession, centers: list[list[float]]) -> DataFrame:
     return spark.createDataFrame([(i + 1, [float(v) for v in c]) for i, c in enumerate(centers)],
                                  KMEANS_SCHEMA)
