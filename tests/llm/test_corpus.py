@@ -295,3 +295,19 @@ def test_repeated_rows_leave_a_query_different_neighbours(spark):
     often = frame.unionByName(frame.where("vec_id < 50")).unionByName(frame.where("vec_id < 50"))
     once = nearest.search(frame, F.col("vec_id") < 20).collect()
     assert len(once) == 100 and sorted(nearest.search(often, F.col("vec_id") < 20).collect()) == sorted(once)
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_the_sketch_gets_no_more_than_it_can_tell_apart(percent):
+    """A larger corpus puts a smaller share of its n-grams in, never less than it can use."""
+    small, large = (int(near_duplicates.sketched_below(size, percent)) / 2 ** 64 for size in (10 ** 6, 6 * 10 ** 9))
+    assert small == pytest.approx(2.5 * (100 - percent) / 100)
+    assert large * 10 ** 9 <= 1.001 * 2 ** 27
+
+
+def test_groups_do_not_depend_on_the_sketch(docs, monkeypatch):
+    want = sorted(near_duplicates.near_duplicates(docs).select("doc_id", "group_id").collect())
+    kept = sorted(r.doc_id for r in near_duplicates.one_of_each(docs).collect())
+    monkeypatch.setattr(near_duplicates, "CELLS_LOG2", 2)  # next to nothing enters it
+    assert sorted(near_duplicates.near_duplicates(docs).select("doc_id", "group_id").collect()) == want
+    assert sorted(r.doc_id for r in near_duplicates.one_of_each(docs).collect()) == kept
