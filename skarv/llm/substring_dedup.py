@@ -41,6 +41,8 @@ from skarv.session import Materialized
 
 WINDOW = 35
 ANCHOR_WORDS = 12
+#: Text that a task hashes at once; the hashes of its bytes and words take many times as much.
+SLICE_BYTES = 1 << 18
 
 _ANCHOR, _FIRST, _SECOND = RollingHash(11), RollingHash(12), RollingHash(13)
 _PLACE = np.uint64((1 << 30) - 1)  # no text has more words
@@ -102,7 +104,7 @@ def repeated_pieces(texts: DataFrame, window: int, scratch: Materialized) -> Dat
     spark = texts.sparkSession
 
     def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, data, bounds in slices(batch.column("text")):
+        for _, data, bounds in slices(batch.column("text"), SLICE_BYTES):
             yield Blocks(data, bounds, window).anchor
 
     repeated = spark.sparkContext.broadcast(repeated_keys(texts.select("text"), anchors))
@@ -110,7 +112,7 @@ def repeated_pieces(texts: DataFrame, window: int, scratch: Materialized) -> Dat
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key = np.asarray(batch.column("text_key"))
-            for row, data, bounds in slices(batch.column("text")):
+            for row, data, bounds in slices(batch.column("text"), SLICE_BYTES):
                 blocks = Blocks(data, bounds, window)
                 keep = repeated.value.repeated(blocks.anchor)
                 one, two = blocks.digests(blocks.start[keep], blocks.end[keep])
@@ -133,7 +135,7 @@ def repeated_pieces(texts: DataFrame, window: int, scratch: Materialized) -> Dat
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key, check = np.asarray(batch.column("text_key")), np.asarray(batch.column("text_check"))
-            for row, data, bounds in slices(batch.column("text")):
+            for row, data, bounds in slices(batch.column("text"), SLICE_BYTES):
                 blocks = Blocks(data, bounds, window)
                 keep = np.flatnonzero(repeated.value.repeated(blocks.anchor))
                 start, end = blocks.start[keep], blocks.end[keep]
@@ -227,7 +229,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW
             pieces = batch.column("pieces")
             column, none = fields[at], fields[at].is_null()
             kept, n_words, n_removed = [], [], []
-            for row, data, bounds in slices(binary_column(column)):
+            for row, data, bounds in slices(binary_column(column), SLICE_BYTES):
                 own = [np.asarray(pieces[i].values) if pieces[i].is_valid else np.zeros(0, np.int64)
                        for i in range(row, row + len(bounds) - 1)]
                 texts, total, gone = _cut(data, bounds, own, window, joined)
