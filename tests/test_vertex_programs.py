@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
-from skarv.graph import algorithms
+from skarv.graph import algorithms, program
 from skarv.graph.model import Graph
 from skarv.graph.program import VertexProgram, delivered, place_edges, received, run_program
 from skarv.plans import graphs
@@ -61,6 +61,20 @@ def test_core_numbers_of_the_tables(spark, name):
     assert got == peeled(got, [tuple(e) for e in graphs.graph(spark, tables(name)).edges.collect()])
 
 
+def test_core_numbers_only_look_again_where_a_value_fell(spark, monkeypatch):
+    """Along a path the values fall from both ends inwards, one vertex a step."""
+    ids = [f"{i:02d}" for i in range(12)]
+    path = Graph(spark.createDataFrame([(i,) for i in ids], "id string"),
+                 spark.createDataFrame(list(zip(ids, ids[1:])), "src string, dst string"))
+    few = algorithms.core_numbers(path)
+    assert {r.id: r.value.core for r in few.state.collect()} == dict.fromkeys(ids, 1)
+    assert [step.ran for step in few.steps] == [12, 12, 2, 2, 2, 2, 0, 0]
+    monkeypatch.setattr(program, "FEW_VERTICES", 0)
+    every = algorithms.core_numbers(path)
+    assert [step.aggregates for step in every.steps] == [step.aggregates for step in few.steps]
+    assert every.state.exceptAll(few.state).isEmpty()
+
+
 @pytest.mark.parametrize("slot_edges", [1_000_000, 7])
 def test_pagerank_as_a_program(small, slot_edges):
     """Also with the edges of hubs in several slots."""
