@@ -46,6 +46,8 @@ LEAST_COUNT = 100
 LONGEST = 5
 SALTS = 64
 HELD_TEXTS = 1000
+#: Frequent phrases that a task counts before it hands them over.
+HELD_PHRASES = 1 << 19
 
 _ENDS_PIECE = np.zeros(256, dtype=bool)
 _ENDS_PIECE[[*b".,;:!?\n\v\f\r"]] = True
@@ -164,25 +166,44 @@ def _named_words(frequent) -> object:
     return name
 
 
+def _summed(key: np.ndarray, first: np.ndarray, second: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Add up the counts of equal phrases, sorted by name."""
+    order = np.argsort(key, kind="stable")
+    key, first, second, n = key[order], first[order], second[order], n[order]
+    # Pairs that share a name by chance are still counted apart.
+    new = np.ones(len(key), dtype=bool)
+    new[1:] = (key[1:] != key[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+    at = np.flatnonzero(new)
+    return key[at], first[at], second[at], np.diff(np.r_[0, np.cumsum(n)][np.r_[at, len(key)]])
+
+
 def _joined_parts(frequent) -> object:
-    """``id, first, second, n`` of the frequent joined phrases of some texts at a time."""
+    """``id, first, second, n`` of a task's frequent joined phrases, once each unless there are very many."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def flush() -> pa.RecordBatch:
+            *names, n = held[0]
+            return pa.RecordBatch.from_pydict({
+                **{name: pa.array(values.view(np.int64)) for name, values in zip(("id", "first", "second"), names)},
+                "n": pa.array(n)})
+
         for batch in _held(batches):
             _, first, second, _ = adjacent(batch)
             key = joined_key(first, second)
             known = frequent.value.repeated(key)
-            key, first, second = key[known], first[known], second[known]
-            order = np.argsort(key, kind="stable")
-            key, first, second = key[order], first[order], second[order]
-            # Pairs that share a name by chance are still counted apart.
-            new = np.ones(len(key), dtype=bool)
-            new[1:] = (key[1:] != key[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])
-            at = np.flatnonzero(new)
-            yield pa.RecordBatch.from_pydict({
-                **{name: pa.array(values[at].view(np.int64)) for name, values in
-                   (("id", key), ("first", first), ("second", second))},
-                "n": pa.array(np.diff(np.r_[at, len(key)]))})
+            held.append(_summed(key[known], first[known], second[known], np.ones(known.sum(), np.int64)))
+            size += len(held[-1][0])
+            if size >= HELD_PHRASES:
+                held = [_summed(*map(np.concatenate, zip(*held)))]
+                size = len(held[0][0])
+                if size >= HELD_PHRASES // 2:
+                    yield flush()
+                    held, size = [], 0
+        if size:
+            held = [_summed(*map(np.concatenate, zip(*held)))]
+            yield flush()
 
     return parts
 

@@ -3,7 +3,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from skarv.llm import phrases
@@ -63,3 +66,19 @@ def test_scores_equal_a_plain_count(docs, least, longest, top):
 def test_no_texts_give_no_phrases(docs):
     assert phrases.collocations(docs.limit(0)).collect() == []
     assert phrases.collocations(docs.where("text is null")).collect() == []
+
+
+@pytest.mark.parametrize("held", [1 << 19, 4])
+def test_a_task_hands_over_each_phrase_once(monkeypatch, held):
+    """Unless there are more phrases than it may hold; no occurrence is lost then either."""
+    monkeypatch.setattr(phrases, "HELD_PHRASES", held)
+    texts = [[1, 2, 3, i % 2] for i in range(5 * phrases.HELD_TEXTS)]
+    batch = pa.RecordBatch.from_pydict({"place": pa.array([[0, 1, 2, 3]] * len(texts), pa.list_(pa.int32())),
+                                        "phrase": pa.array(texts, pa.list_(pa.int64()))})
+    every = SimpleNamespace(value=SimpleNamespace(repeated=lambda keys: np.ones(len(keys), dtype=bool)))
+    rows = [row for found in phrases._joined_parts(every)(iter([batch, batch])) for row in found.to_pylist()]
+    count = Counter()
+    for row in rows:
+        count[row["first"], row["second"]] += row["n"]
+    assert count == {(1, 2): 10_000, (2, 3): 10_000, (3, 0): 5000, (3, 1): 5000}
+    assert len(rows) == 4 or held == 4
