@@ -5,6 +5,8 @@ from __future__ import annotations
 import atexit
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +62,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), "skarv", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs that start within pass so many rows at once to Python; long rows would else take much memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Materialized:
     """Intermediate tables written to the shared folder, removed when superseded.
 

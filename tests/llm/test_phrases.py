@@ -82,3 +82,45 @@ def test_a_task_hands_over_each_phrase_once(monkeypatch, held):
         count[row["first"], row["second"]] += row["n"]
     assert count == {(1, 2): 10_000, (2, 3): 10_000, (3, 0): 5000, (3, 1): 5000}
     assert len(rows) == 4 or held == 4
+
+
+def test_rare_phrases_cost_few_bytes_and_frequent_ones_are_found():
+    """A million names that occur once, and some that occur ``least`` times over two tasks."""
+    rng = np.random.default_rng(7)
+    rare = rng.integers(0, 1 << 63, 1_000_000).astype(np.uint64) * np.uint64(2)
+    often = rare[:50] + np.uint64(1 << 40)
+    count = phrases.count_cells(lambda batch: [rare[batch.num_rows::2], np.repeat(often, 150)])
+    sent = [found for rows in (0, 1) for found in count([pa.RecordBatch.from_pydict({"row": [0] * rows})])]
+    assert sum(found.column("cells").nbytes for found in sent) < 3.5 * len(rare)
+    found = pa.Table.from_batches(sent).sort_by("block").combine_chunks().to_batches()
+    cells = np.concatenate([np.asarray(rows.column(0)) for rows in phrases.frequent_cells(300)(found)])
+    assert sorted(cells) == sorted(set((often >> phrases.CELL).tolist()))
+
+
+def test_parts_of_a_share_travel_in_one_row():
+    """Rows grow with tasks, not with tasks times phrases; all are counted exactly."""
+    rng = np.random.default_rng(8)
+    first, second = rng.integers(0, 1 << 62, (2, 100_000)).astype(np.uint64)
+    parts = phrases._summed(phrases.joined_key(first, second), first, second, np.full(len(first), 3))
+    batch = pa.RecordBatch.from_pydict(dict(zip(("id", "first", "second", "n"), [
+        *(pa.array(values.view(np.int64)) for values in parts[:3]), pa.array(parts[3])])))
+    sent = [*phrases._dealt(iter)([batch, batch.slice(0, 70_000)])]
+    assert sum(rows.num_rows for rows in sent) <= 2 * 4096
+    sent = pa.Table.from_batches(sent).sort_by("share").combine_chunks().to_batches(max_chunksize=999)
+    got = pa.Table.from_batches(phrases._frequent_parts(6)(sent))
+    assert got.sort_by("id") == pa.Table.from_batches([batch.slice(0, 70_000)]).set_column(
+        3, "n", pa.array([6] * 70_000)).sort_by("id")
+
+
+def test_words_of_a_share_travel_in_one_row():
+    """Each task names its many words in a bounded number of rows; counts and totals stay exact."""
+    texts = [" ".join(f"w{(i * 7 + j) % 20_000}" for j in range(2000)) for i in range(0, 2500, 50)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["x", "y"] * 25, "text": texts})
+    every = SimpleNamespace(value=SimpleNamespace(repeated=lambda keys: np.ones(len(keys), dtype=bool)))
+    sent = [rows for _ in range(2) for rows in phrases._named_words(every)([batch])]
+    assert sum(rows.num_rows for rows in sent) <= 2 * 4096
+    sent = pa.Table.from_batches(sent).sort_by("share").combine_chunks().to_batches(max_chunksize=999)
+    got = [row for rows in phrases._frequent_words(6)(sent) for row in rows.to_pylist()]
+    count = Counter((lang, word) for lang, text in zip(["x", "y"] * 25, texts) for word in text.split() * 2)
+    want = {name: n for name, n in count.items() if n >= 6} | {("x", None): 100_000, ("y", None): 100_000}
+    assert len(got) == len(want) and {(r["lang"], r["phrase"]): r["n"] for r in got} == want
