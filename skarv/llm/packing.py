@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,13 @@ END_TOKEN = 2
 EVEN_COST = 6 * 1024
 #: Tokens that a task packs at a time.
 HELD_TOKENS = 1 << 21
+#: Texts that are tokenised at a time.
+TEXTS = 1024
 #: Words whose tokens a Python worker remembers at a time.
 REMEMBERED = 750_000
-_MARKS = frozenset(".,;:!?")
+#: Puts a space before the mark at the end of a word, which has tokens of its own.  In lower case
+#: the letter left out here ends in a dot above it, which stays with the mark.
+_APART = r"([^\P{L}İ])([.,;:!?])( |$)", r"\1 \2\3"
 
 
 class WordTokens:
@@ -51,6 +56,7 @@ class WordTokens:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
         vocabulary = tokenizer.get_vocab()
         #: Tokens that stand at the end of a word only.
@@ -59,19 +65,32 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as unsigned little-endian 32-bit numbers."""
-        parted = [text.replace("\n", " ").split(" ") for text in texts]
+        # Arrow finds the different words; Python looks at each of them once, not at every place.
+        written = pa.array(texts, pa.large_string())
+        lowered = pc.ascii_lower(written)
+        for name in self.special:
+            # These are told from ordinary text by their capitals.
+            lowered = pc.if_else(pc.match_substring(lowered, name), written, lowered)
+        spaced = pc.replace_substring_regex(pc.replace_substring(lowered, "\n", " "), *_APART)
+        parted = pc.split_pattern(spaced, " ")
+        places = parted.flatten().dictionary_encode()
+        words = places.dictionary.to_pylist()
+        self._learn(words)
+        found = pa.array(list(map(self.known.__getitem__, words)), pa.large_binary()).take(places.indices)
+        _, ends, ids = found.buffers()
+        cuts = np.frombuffer(ends, np.int64)[np.asarray(parted.offsets)].tolist()
+        ids = memoryview(ids or b"")
+        return [bytes(ids[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, words: list[str]) -> None:
+        """Find out the ids of words that aren't known."""
         if len(self.known) >= REMEMBERED:
             self.known = {}
-        known = self.known
-        new = {word: _stem(word) for word in set().union(*parted).difference(known)}
-        stems = {part for parts in new.values() for part in parts}.difference(known)
-        letters = [stem for stem in stems if stem.isalpha()]
-        others = list(stems.difference(letters))
-        known.update(zip(letters, self._words(letters)))
-        known.update(zip(others, self._each(others)))
-        for word, (stem, end) in new.items():
-            known[word] = known[stem] + known[end]
-        return [b"".join(map(known.__getitem__, words)) for words in parted]
+        new = [word for word in words if word not in self.known]
+        letters = [word for word in new if word.isalpha()]
+        others = [word for word in new if not word.isalpha()]
+        self.known.update(zip(letters, self._words(letters)))
+        self.known.update(zip(others, self._each(others)))
 
     def _each(self, texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes()
@@ -86,14 +105,6 @@ class WordTokens:
         return [whole[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def _stem(word: str) -> tuple[str, str]:
-    """A word without capitals, and the mark at its end, which has tokens of its own."""
-    end = ""
-    if word[-1:] in _MARKS and word[-2:-1].lower().isalpha():
-        word, end = word[:-1], word[-1]
-    return word.lower() if word.isascii() else word, end
-
-
 def cost(length: np.ndarray) -> np.ndarray:
     return length + length * length / EVEN_COST
 
@@ -190,8 +201,8 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, id_col: str = "doc_id", text_col
         kind = None
         for batch in batches:
             kind = batch.column(0).type
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, TEXTS):
+                some = batch.slice(at, TEXTS)
                 texts = [text or "" for text in some.column(1).to_pylist()]
                 for doc_id, ids in zip(some.column(0).to_pylist(), shared.value.encode(texts)):
                     packer.add(doc_id, np.frombuffer(ids + end, "<u4"))

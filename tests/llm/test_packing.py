@@ -75,5 +75,20 @@ def test_words_by_themselves_give_the_tokens_of_the_text(docs, tokenizer):
         tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_capitals_and_marks_make_no_new_words(tokenizer):
+    found = packing.WordTokens(tokenizer)
+    found.encode(["Ab ab, AB.", "aB\nab; \u0130. ab"])
+    assert set(found.known) == {"ab", ",", ".", ";", "\u0130."}
+
+
+def test_names_of_special_tokens_in_capitals_are_ordinary_text(tokenizer):
+    special = Tokenizer.from_str(tokenizer.to_str())
+    special.add_special_tokens(["<|end|>"])
+    texts = ["ab <|END|> Cd", "ab <|end|> Cd"]
+    found = packing.WordTokens(special).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        special.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_no_documents_give_no_pieces(docs, tokenizer):
     assert packing.pack(docs.limit(0), tokenizer).collect() == []
