@@ -53,7 +53,7 @@ class Vocabulary:
                     self.merged[a, b] = rank
                     break
         self.sizes = list(map(len, self.tokens))
-        self.fitting = Fitting(self.fits)
+        self.fitting = Fitting(self.fits, len(self.tokens))
         self.finder = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.finder.add_word(token.decode("latin-1"), (rank, len(token)))
@@ -87,13 +87,13 @@ class Vocabulary:
 
     def extend(self, last: list[int], data: bytes, offset: int = 0) -> None:
         """Add the last tokens of the prefixes that end in ``data``, which starts at ``offset``."""
-        fitting, put, done = self.fitting, last.append, len(last)
+        fitting, put, done, base = self.fitting, last.append, len(last), len(self.tokens)
         # Finds every token that ends at each byte; only one of them fits there.
         for end, (token, length) in self.finder.iter(data.decode("latin-1")):
             end += offset
             if end == done:
                 start = end - length
-                if start < 0 or fitting[last[start], token]:
+                if start < 0 or fitting[last[start] * base + token]:
                     put(token)
                     done += 1
 
@@ -135,38 +135,61 @@ class Encoding:
 
 
 class Fitting(dict):
-    """Remembered answers of ``Vocabulary.fits``."""
+    """Remembered answers of ``Vocabulary.fits``; the tokens ``a`` and ``b`` have the key ``a * base + b``."""
 
-    def __init__(self, fits: Callable[[int, int], bool]):
+    def __init__(self, fits: Callable[[int, int], bool], base: int):
         super().__init__()
         self.fits = fits
+        self.base = base
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
+    def __missing__(self, pair: int) -> bool:
         if len(self) >= 2 * REMEMBERED:
             self.clear()
-        answer = self[pair] = self.fits(*pair)
+        answer = self[pair] = self.fits(*divmod(pair, self.base))
         return answer
 
 
-class Pieces:
-    """Splits and encodes texts; remembers the tokens of the pieces it meets."""
+class Pieces(dict):
+    """Splits and encodes texts; remembers the tokens of the pieces it meets, four bytes each."""
 
     def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
         self.vocabulary = vocabulary
-        self.known: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        last: list[int] = []
+        self.vocabulary.extend(last, piece.encode())
+        ids = self[piece] = array("i", self.vocabulary.chosen(last)).tobytes()
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The token ids of a text, four bytes each."""
-        pieces = split(text)
-        known, extend, chosen = self.known, self.vocabulary.extend, self.vocabulary.chosen
-        for piece in set(pieces).difference(known):
-            last: list[int] = []
-            extend(last, piece.encode())
-            known[piece] = array("i", chosen(last)).tobytes()
-        ids = b"".join(map(known.__getitem__, pieces))
-        if len(known) >= REMEMBERED:
-            self.known = {}
-        return ids
+        if len(self) >= REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, split(text)))
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        ids = [self.encode(text or "") for text in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+class TokenBytes:
+    """The bytes that tokens stand for."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.data = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
+        self.sizes = np.array(vocabulary.sizes)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        texts = []
+        for own in ids:
+            own = np.asarray(own.values)
+            size = self.sizes[own]
+            first = self.starts[own] - np.cumsum(size) + size
+            texts.append(self.data[np.repeat(first, size) + np.arange(size.sum())].tobytes())
+        return pa.array(texts, pa.binary())
 
 
 _SPLIT = regex.compile(PATTERN)
@@ -191,29 +214,18 @@ def encode(vocabulary: Vocabulary, spark: SparkSession):
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        ids = [shared.value.encode(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        return shared.value.encode_all(texts)
 
     return ids
 
 
 def decode(vocabulary: Vocabulary, spark: SparkSession):
     """A column function from token ids to the bytes they stand for."""
-    sizes = np.array(vocabulary.sizes)
-    shared = spark.sparkContext.broadcast((np.frombuffer(b"".join(vocabulary.tokens), np.uint8), sizes))
+    shared = spark.sparkContext.broadcast(TokenBytes(vocabulary))
 
     @F.arrow_udf("binary")
     def text(ids: pa.Array) -> pa.Array:
-        data, sizes = shared.value
-        starts = np.cumsum(sizes) - sizes
-        texts = []
-        for own in ids:
-            own = np.asarray(own.values)
-            size = sizes[own]
-            ends = np.cumsum(size)
-            texts.append(data[np.repeat(starts[own] - ends + size, size) + np.arange(size.sum())].tobytes())
-        return pa.array(texts, pa.binary())
+        return shared.value.decode_all(ids)
 
     return text
 
@@ -229,9 +241,17 @@ def tokenise(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> D
     Input columns of these names are replaced.
     """
     vocabulary = Vocabulary.from_file(vocabulary_path)
-    spark = docs.sparkSession
-    return (docs.withColumn("ids", encode(vocabulary, spark)(F.col(text_col)))
-            .withColumn("decoded", decode(vocabulary, spark)(F.col("ids"))))
+    shared = docs.sparkSession.sparkContext.broadcast((Pieces(vocabulary), TokenBytes(vocabulary)))
+
+    # One function for both: Spark would encode a second time to decode the result of ``encode``.
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        pieces, token_bytes = shared.value
+        ids = pieces.encode_all(texts)
+        return pa.StructArray.from_arrays([ids, token_bytes.decode_all(ids)], ["ids", "decoded"])
+
+    both = there_and_back(F.col(text_col))
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
 
 
 def document_tokens(spark: SparkSession, base_dir: str, vocabulary_path: str | None = None) -> DataFrame:
