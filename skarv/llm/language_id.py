@@ -185,6 +185,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         best, score = shared.value.predict(texts)
         return pa.StructArray.from_arrays([pa.array(best, pa.int32()), pa.array(score)], ["lang", "score"])
 
+    # Spark repeats a deterministic function for every filter on its result, in a Python worker of its own.
+    parse = parse.asNondeterministic()
     names = F.array(*map(F.lit, languages))
     lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     guess = docs.withColumn("lang_pred", parse(F.col(text_col)))
